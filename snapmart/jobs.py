@@ -7,9 +7,15 @@ whole raw tables of the folder, so its work grows with them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from snapmart.plans import audit, calendar, listings, marts, occupancy, reviews
 from snapmart.plans.models import SnapshotModels
+from snapmart.session import new_work_folder
+from snapmart.sources import storage
+from snapmart.sources.raw import RawTables
 
 
 def _models(spark: SparkSession, folder: str) -> SnapshotModels:
@@ -59,3 +65,237 @@ def est_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 def pricing_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Latest listing prices against their peer-group medians."""
     return _models(spark, folder).pricing_gap
+
+
+# Reports that grade data against a clock use this fixed time when run as
+# scheduled jobs from a folder, so their results are reproducible.
+REPORT_AS_OF = dt.datetime(2026, 10, 1, 0, 0, 0)
+
+
+def _raw(spark: SparkSession, folder: str) -> RawTables:
+    return RawTables(spark, folder)
+
+
+def fct_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The review fact, stored in full under the checkpoint folder and read back."""
+    path = new_work_folder(spark, "fct_reviews")
+    return storage.replace_table(_models(spark, folder).fct_reviews, path)
+
+
+def monthly_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per listing and month of review date."""
+    return marts.monthly_review_counts(_models(spark, folder).fct_reviews)
+
+
+def latest_calendar_month_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing and month, calendar means from the newest covering snapshot."""
+    return marts.latest_calendar_month_averages(_models(spark, folder).fct_calendar_day)
+
+
+def peer_price_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median price per neighbourhood and room type, latest snapshot."""
+    return listings.peer_price_medians(_models(spark, folder).stg_listings)
+
+
+def latest_listing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows of the newest snapshot of the whole table."""
+    return listings.latest_listing_snapshot(_models(spark, folder).stg_listings)
+
+
+def calendar_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest calendar snapshot date and its row count."""
+    return calendar.calendar_high_water_mark(_models(spark, folder).stg_calendar)
+
+
+def room_type_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw listing rows per snapshot and room_type text."""
+    return audit.room_type_frequencies(_raw(spark, folder).listings)
+
+
+def calendar_fill_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw calendar rows and filled columns per snapshot."""
+    return calendar.calendar_fill_counts(_raw(spark, folder).calendar)
+
+
+def rows_per_source_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows per table and source file."""
+    raw = _raw(spark, folder)
+    return audit.rows_per_source_file(raw.listings, raw.calendar, raw.reviews)
+
+
+def file_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful loads against the raw rows they wrote."""
+    raw = _raw(spark, folder)
+    return audit.file_load_reconciliation(raw.copy_history, raw.listings, raw.calendar, raw.reviews)
+
+
+def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot, which entities arrived and their raw row counts."""
+    raw = _raw(spark, folder)
+    return audit.snapshot_completeness(raw.listings, raw.calendar, raw.reviews)
+
+
+def duplicate_review_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews repeated inside one snapshot."""
+    return reviews.duplicate_review_rows(_raw(spark, folder).reviews)
+
+
+def duplicate_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings repeated inside one snapshot."""
+    return audit.duplicate_listing_rows(_raw(spark, folder).listings)
+
+
+def listing_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings added, removed, kept and changed per snapshot."""
+    return listings.listing_snapshot_diff(_models(spark, folder).listing_per_snapshot)
+
+
+def listing_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """First, last and missed snapshots per listing."""
+    return listings.listing_lifecycle(_models(spark, folder).stg_listings)
+
+
+def host_portfolio_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings per host and snapshot, by room type."""
+    return listings.host_portfolio_by_snapshot(_models(spark, folder).stg_listings)
+
+
+def commercial_host_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of listings run by multi-listing hosts per snapshot and neighbourhood."""
+    return listings.commercial_host_share(_models(spark, folder).listing_per_snapshot)
+
+
+def neighbourhood_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Price statistics per snapshot, neighbourhood and room type."""
+    return listings.neighbourhood_price_trend(_models(spark, folder).listing_per_snapshot)
+
+
+def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of a listing's price between consecutive appearances."""
+    return listings.price_change_events(_models(spark, folder).listing_per_snapshot)
+
+
+def calendar_implied_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Nights booked or freed between consecutive calendar snapshots."""
+    return calendar.calendar_implied_bookings(_models(spark, folder).calendar_days)
+
+
+def forward_availability_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Available days in the next 30, 90 and 365 days per listing and snapshot."""
+    return calendar.forward_availability_rate(_models(spark, folder).calendar_days)
+
+
+def availability_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stated against observed 365-day availability."""
+    m = _models(spark, folder)
+    return calendar.availability_reconciliation(m.listing_per_snapshot, m.calendar_days)
+
+
+def review_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stated review counts against reviews in the same snapshot."""
+    m = _models(spark, folder)
+    return reviews.review_count_reconciliation(m.listing_per_snapshot, m.raw_reviews)
+
+
+def late_arriving_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews first seen later than expected."""
+    m = _models(spark, folder)
+    return reviews.late_arriving_reviews(m.stg_reviews, m.raw_reviews)
+
+
+def edited_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews whose text changed between sightings."""
+    return reviews.edited_reviews(_raw(spark, folder).reviews)
+
+
+def top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Top twenty reviewers by distinct reviews, ties included."""
+    return reviews.top_reviewers(_models(spark, folder).stg_reviews)
+
+
+def neighbourhood_review_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and reviewed listings per neighbourhood and month."""
+    m = _models(spark, folder)
+    return reviews.neighbourhood_review_activity(m.fct_reviews, m.dim_listing)
+
+
+def occupancy_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy and revenue per neighbourhood and month, middle scenario."""
+    m = _models(spark, folder)
+    return occupancy.occupancy_by_neighbourhood(m.est_occupancy, m.dim_listing)
+
+
+def top_revenue_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten hosts by estimated 2025 revenue, ties included."""
+    m = _models(spark, folder)
+    return occupancy.top_revenue_hosts(m.est_occupancy, m.dim_listing)
+
+
+def seasonal_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean occupancy per month of year and scenario."""
+    return occupancy.seasonal_occupancy(_models(spark, folder).est_occupancy)
+
+
+def weekend_price_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekend against weekday calendar prices per listing and snapshot."""
+    return calendar.weekend_price_premium(_models(spark, folder).fct_calendar_day)
+
+
+def pricing_gap_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Peer-median price gaps at every snapshot."""
+    m = _models(spark, folder)
+    return listings.pricing_gap_history(m.stg_listings, m.dim_listing)
+
+
+def host_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts, superhosts, gains and losses per snapshot."""
+    return listings.host_attribute_history(_models(spark, folder).stg_hosts)
+
+
+def listing_version_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """History versions per listing."""
+    return listings.listing_version_counts(_models(spark, folder).dim_listing)
+
+
+def calendar_orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar fact rows without a listing or host version, per snapshot."""
+    return calendar.calendar_orphan_rows(_models(spark, folder).fct_calendar_day)
+
+
+def reviews_with_listing_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review with the listing version valid on its date."""
+    m = _models(spark, folder)
+    return reviews.reviews_with_listing_version(m.fct_reviews, m.dim_listing)
+
+
+def est_occupancy_price_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy estimates with the listing price as fallback."""
+    m = _models(spark, folder)
+    return occupancy.est_occupancy_price_fallback(m.fct_reviews, m.fct_calendar_day, m.listing_per_snapshot)
+
+
+def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reviewers per month."""
+    return reviews.approx_distinct_reviewers(_models(spark, folder).stg_reviews)
+
+
+def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing objects with entity, snapshot date and loadability."""
+    return audit.list_landing_files(_raw(spark, folder).landing_files)
+
+
+def load_history_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load attempts of the fourteen days before the report time."""
+    return audit.load_history_report(_raw(spark, folder).copy_history, REPORT_AS_OF)
+
+
+def ingest_backlog_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files loaded, failed and pending per entity."""
+    raw = _raw(spark, folder)
+    return audit.ingest_backlog_status(raw.landing_files, raw.copy_history)
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Age grade of each raw table's newest load at the report time."""
+    raw = _raw(spark, folder)
+    return audit.source_freshness(raw.listings, raw.calendar, raw.reviews, REPORT_AS_OF)
