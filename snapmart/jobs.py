@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmart.plans import audit, calendar, listings, marts, occupancy, reviews
+from snapmart.plans import audit, calendar, listings, marts, occupancy, quality_suite, reviews
 from snapmart.plans.models import SnapshotModels
 from snapmart.session import new_work_folder
 from snapmart.sources import storage
@@ -299,3 +299,68 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Age grade of each raw table's newest load at the report time."""
     raw = _raw(spark, folder)
     return audit.source_freshness(raw.listings, raw.calendar, raw.reviews, REPORT_AS_OF)
+
+
+def not_null_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the required columns of staging and mart models."""
+    return quality_suite.not_null_checks(_models(spark, folder))
+
+
+def unique_key_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated values in unique-key columns."""
+    return quality_suite.unique_key_checks(_models(spark, folder))
+
+
+def unique_combination_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated key tuples per model."""
+    return quality_suite.unique_combination_checks(_models(spark, folder))
+
+
+def room_type_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Room types outside the accepted values."""
+    return quality_suite.room_type_accepted_values(_models(spark, folder))
+
+
+def fact_dimension_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar-fact keys missing from their dimensions."""
+    return quality_suite.fact_dimension_relationships(_models(spark, folder))
+
+
+def occupancy_bounds_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy estimates outside 0 to 0.70."""
+    return quality_suite.occupancy_bounds_check(_models(spark, folder))
+
+
+def positive_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows with a zero or negative price."""
+    return quality_suite.positive_price_check(_models(spark, folder))
+
+
+def orphan_share_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Warning row when over 1% of fact rows lack a listing version."""
+    return quality_suite.orphan_share_check(_models(spark, folder))
+
+
+def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping windows and current-version counts in both dimensions."""
+    return quality_suite.scd2_integrity_check(_models(spark, folder))
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All 27 model tests with failure counts and status.
+
+    The tested models are written once to a fresh folder under the checkpoint
+    root and every test reads them from there.
+    """
+    stored = _models(spark, folder).stored(quality_suite.TESTED_MODELS, new_work_folder(spark, "quality"))
+    return quality_suite.data_quality_report(stored)
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate price quartiles per neighbourhood and room type, latest snapshot."""
+    return listings.approx_price_quantiles(_models(spark, folder).stg_listings)
+
+
+def approx_listing_nights_available(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated listings with an available night per snapshot."""
+    return calendar.approx_listing_nights_available(_models(spark, folder).stg_calendar)

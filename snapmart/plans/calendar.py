@@ -131,3 +131,14 @@ def calendar_orphan_rows(fact: DataFrame) -> DataFrame:
         F.count_if(unknown_host & ~unknown_listing).alias("missing_from_listings"),
         F.count_distinct("listing_id").alias("distinct_listings"),
     )
+
+
+def approx_listing_nights_available(stg_calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per snapshot: estimated distinct listings with an available night
+    (HyperLogLog++, fixed-size sketch per group) and the exact count of
+    available rows, repeats counted."""
+    available = stg_calendar.where(F.col("is_available") == F.lit(True))
+    return available.groupBy("snapshot_date").agg(
+        F.approx_count_distinct("listing_id", rsd).cast("double").alias("approx_listings"),
+        F.count(F.lit(1)).alias("rows"),
+    )

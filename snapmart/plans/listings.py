@@ -215,3 +215,21 @@ def listing_version_counts(dim_listing: DataFrame) -> DataFrame:
         F.max(F.when(F.col("is_current"), F.col("valid_from"))).alias("current_valid_from"),
         F.count_if("__rt_change").alias("room_type_changes"),
     )
+
+
+def approx_price_quantiles(stg_listings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate 25th, 50th and 75th percentile prices per (neighbourhood,
+    room type) in the latest snapshot, with the exact group size.
+
+    Spark's percentile sketch keeps a bounded summary per group (about
+    `accuracy` entries), so a group holding a large share of the listings
+    costs no more memory than a small one; each estimate is a price that
+    occurs in the group, within 1/`accuracy` of the exact rank.
+    """
+    priced = latest_snapshot(stg_listings).where(F.col("price").isNotNull())
+    q = F.percentile_approx(F.col("price").cast("double"), [0.25, 0.5, 0.75], accuracy)
+    agg = priced.groupBy("neighbourhood", "room_type").agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
+    return agg.select(
+        "neighbourhood", "room_type", "n",
+        F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"), F.col("__q")[2].alias("p75"),
+    )

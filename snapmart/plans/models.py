@@ -99,3 +99,23 @@ class SnapshotModels:
 
     def dim_date(self, as_of: dt.date) -> DataFrame:
         return marts.dim_date(self.spark, as_of)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """A model by its name, e.g. `models["dim_host"]`."""
+        return getattr(self, name)
+
+    def stored(self, names: tuple[str, ...], folder: str) -> dict[str, DataFrame]:
+        """Write the named models under `folder`, in the order given, and
+        return them read back.
+
+        Later models in `names` are built from the stored copies of earlier
+        ones, so each model is computed once and its lineage is cut; list
+        models in dependency order.
+        """
+        out = {}
+        for name in names:
+            path = f"{folder}/{name}"
+            self[name].write.mode("overwrite").parquet(path)
+            out[name] = self.spark.read.parquet(path)
+            self.__dict__[name] = out[name]
+        return out
