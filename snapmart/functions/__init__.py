@@ -6,6 +6,7 @@ from snapmart.functions.columns import (
     lenient_decimal,
     lenient_integer,
     month_start,
+    ntz_literal,
     parse_date,
     parse_flag,
     parse_money,
@@ -23,6 +24,7 @@ __all__ = [
     "lenient_decimal",
     "lenient_integer",
     "month_start",
+    "ntz_literal",
     "parse_date",
     "parse_flag",
     "parse_money",

@@ -86,6 +86,11 @@ def surrogate_key(*cols: Column | str) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
+def ntz_literal(t) -> Column:
+    """A zone-free timestamp literal: its wall-clock text, not the driver's zone."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_start(c: Column | str) -> Column:
     """First day of the month of a date, as a date."""
     return F.trunc(_col(c), "month")

@@ -11,10 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmart.plans import audit, calendar, listings, marts, occupancy, quality_suite, reviews
+from snapmart.plans import audit, build, calendar, incremental, listings, marts, occupancy, quality_suite, reviews
 from snapmart.plans.models import SnapshotModels
 from snapmart.session import new_work_folder
-from snapmart.sources import storage
+from snapmart.sources import raw_store, storage
 from snapmart.sources.raw import RawTables
 
 
@@ -43,18 +43,21 @@ def stg_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_host(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 host history."""
-    return _models(spark, folder).dim_host
+    """Type-2 host history, stored (replaced in full) and read back."""
+    return storage.replace_table(_models(spark, folder).dim_host, new_work_folder(spark, "dim_host"))
 
 
 def dim_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 listing history."""
-    return _models(spark, folder).dim_listing
+    """Type-2 listing history, stored (replaced in full) and read back."""
+    return storage.replace_table(_models(spark, folder).dim_listing, new_work_folder(spark, "dim_listing"))
 
 
 def fct_calendar_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Calendar fact with the listing and host versions valid at each snapshot."""
-    return _models(spark, folder).fct_calendar_day
+    """Calendar fact with the listing and host versions valid at each snapshot,
+    stored partitioned by snapshot date and clustered by calendar date."""
+    path = new_work_folder(spark, "fct_calendar_day")
+    storage.write_clustered(_models(spark, folder).fct_calendar_day, path, "snapshot_date", "calendar_date")
+    return spark.read.parquet(path).select(*marts.FCT_CALENDAR_COLUMNS)
 
 
 def est_occupancy(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,3 +367,59 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_listing_nights_available(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated listings with an available night per snapshot."""
     return calendar.approx_listing_nights_available(_models(spark, folder).stg_calendar)
+
+
+# Snapshot removed by the delete job, and first snapshot rebuilt by the
+# reprocess job: the calendar snapshot that was loaded twice, and the one
+# whose files arrived after a newer snapshot.
+DELETED_SNAPSHOT = dt.date(2025, 6, 15)
+REPROCESS_FROM = dt.date(2025, 12, 19)
+
+
+def raw_snapshot_repartition(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw calendar rewritten partitioned by snapshot date."""
+    path = new_work_folder(spark, "calendar_by_snapshot")
+    return raw_store.store_by_snapshot(_raw(spark, folder).calendar, path)
+
+
+def delete_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove one snapshot from a stored raw calendar; rows per remaining snapshot."""
+    path = new_work_folder(spark, "calendar_raw")
+    raw_store.store_by_snapshot(_raw(spark, folder).calendar, path)
+    raw_store.delete_snapshot(spark, path, DELETED_SNAPSHOT)
+    return raw_store.rows_per_snapshot(spark.read.parquet(path))
+
+
+def fct_calendar_day_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored calendar fact after an incremental run (the first run builds it)."""
+    path = new_work_folder(spark, "fct_calendar_day")
+    out = incremental.fct_calendar_day_incremental(_models(spark, folder), path)
+    return out.select(*marts.FCT_CALENDAR_COLUMNS)
+
+
+def replay_snapshots_in_load_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Which snapshots an incremental fact fed in load order ends up holding."""
+    path = new_work_folder(spark, "fct_calendar_day")
+    return incremental.replay_snapshots_in_load_order(_models(spark, folder), path)
+
+
+def fct_calendar_reprocess_from(spark: SparkSession, folder: str) -> DataFrame:
+    """A fact fed in load order (missing the late snapshot), then rebuilt from
+    the late snapshot's date on, so late and repaired snapshots reach it."""
+    path = new_work_folder(spark, "fct_calendar_day")
+    models = _models(spark, folder)
+    incremental.replay_snapshots_in_load_order(models, path)
+    out = incremental.reprocess_fact_from(models, path, REPROCESS_FROM)
+    return out.select(*marts.FCT_CALENDAR_COLUMNS)
+
+
+def dim_listing_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing history folded in one snapshot at a time."""
+    work = new_work_folder(spark, "dim_listing_steps")
+    return incremental.dim_listing_incremental(_models(spark, folder).listing_per_snapshot, work)
+
+
+def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish every model; row counts per model."""
+    warehouse = new_work_folder(spark, "warehouse")
+    return build.build_all_models(_models(spark, folder), warehouse, REPORT_AS_OF.date())
