@@ -141,6 +141,7 @@ def fct_calendar_day(
     listing_per_snapshot: DataFrame,
     dim_listing_df: DataFrame,
     dim_host_df: DataFrame,
+    calendar_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Calendar fact: one row per (listing, day, snapshot) with the listing and
     host versions valid at that snapshot.
@@ -148,9 +149,13 @@ def fct_calendar_day(
     `calendar_days` is already one row per key. The keys of the distinct
     (listing, snapshot) pairs are resolved first and joined back on both
     columns; that side is about 1/365 of the fact, so adaptive execution
-    broadcasts it whenever its measured size allows.
+    broadcasts it whenever its measured size allows. The pairs are taken from
+    `calendar_rows` (the typed calendar before deduplication) when given:
+    reading two columns with map-side aggregation is far cheaper than a second
+    deduplication of every row.
     """
-    pairs = calendar_days.select("listing_id", "snapshot_date").distinct()
+    source = calendar_rows if calendar_rows is not None else calendar_days
+    pairs = source.select("listing_id", "snapshot_date").distinct()
     keys = calendar_version_keys(pairs, listing_per_snapshot, dim_listing_df, dim_host_df)
     fact = calendar_days.join(keys, ["listing_id", "snapshot_date"], "left")
     return fact.select(

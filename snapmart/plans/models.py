@@ -86,7 +86,7 @@ class SnapshotModels:
     @cached_property
     def fct_calendar_day(self) -> DataFrame:
         return marts.fct_calendar_day(
-            self.calendar_days, self.listing_per_snapshot, self.dim_listing, self.dim_host
+            self.calendar_days, self.listing_per_snapshot, self.dim_listing, self.dim_host, self.calendar_lineage
         )
 
     @cached_property

@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC clock, adaptive execution with skew-join
-# splitting, and no web UI.
+# splitting, and no web UI. A low file-open cost lets a small file with
+# several row groups be split across cores; large inputs still split at
+# `spark.sql.files.maxPartitionBytes`.
 DEFAULT_CONF = {
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
