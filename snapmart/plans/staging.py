@@ -52,6 +52,17 @@ def file_order() -> tuple[Column, ...]:
     return tuple(F.col(c).asc_nulls_last() for c in ("_source_file", "_file_row", "_loaded_at"))
 
 
+def snapshot_of(raw: DataFrame) -> Column:
+    """Snapshot date of raw rows: the stored partition column when the table is
+    partitioned by it (so filters on it prune folders), else read from the path.
+
+    Stored raw tables derive that column from the same path expression.
+    """
+    if "snapshot_date" in raw.columns:
+        return F.col("snapshot_date")
+    return snapshot_date_from_path("_source_file")
+
+
 def calendar_with_lineage(raw_calendar: DataFrame) -> DataFrame:
     """Typed calendar rows plus lineage; one row per raw row."""
     return raw_calendar.select(
@@ -61,7 +72,7 @@ def calendar_with_lineage(raw_calendar: DataFrame) -> DataFrame:
         parse_money("price").alias("price"),
         lenient_integer("minimum_nights").alias("minimum_nights"),
         lenient_integer("maximum_nights").alias("maximum_nights"),
-        snapshot_date_from_path("_source_file").alias("snapshot_date"),
+        snapshot_of(raw_calendar).alias("snapshot_date"),
         *LINEAGE,
     )
 
@@ -97,7 +108,7 @@ def listings_with_lineage(raw_listings: DataFrame) -> DataFrame:
         lenient_integer("number_of_reviews").alias("number_of_reviews"),
         lenient_decimal("review_scores_rating", 3, 2).alias("review_scores_rating"),
         strict_integer("host_id").alias("host_id"),
-        snapshot_date_from_path("_source_file").alias("snapshot_date"),
+        snapshot_of(raw_listings).alias("snapshot_date"),
         *LINEAGE,
     )
 
@@ -124,7 +135,7 @@ def hosts_with_lineage(raw_listings: DataFrame) -> DataFrame:
         parse_flag("host_is_superhost").alias("is_superhost"),
         lenient_integer("host_listings_count").alias("host_listings_count"),
         parse_flag("host_identity_verified").alias("is_identity_verified"),
-        snapshot_date_from_path("_source_file").alias("snapshot_date"),
+        snapshot_of(raw_listings).alias("snapshot_date"),
         *LINEAGE,
     )
 
@@ -142,7 +153,7 @@ def reviews_with_lineage(raw_reviews: DataFrame) -> DataFrame:
         strict_integer("listing_id").alias("listing_id"),
         parse_date("date").alias("review_date"),
         lenient_integer("reviewer_id").alias("reviewer_id"),
-        snapshot_date_from_path("_source_file").alias("snapshot_date"),
+        snapshot_of(raw_reviews).alias("snapshot_date"),
         *LINEAGE,
     )
 
