@@ -423,3 +423,13 @@ def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build and publish every model; row counts per model."""
     warehouse = new_work_folder(spark, "warehouse")
     return build.build_all_models(_models(spark, folder), warehouse, REPORT_AS_OF.date())
+
+
+def host_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts whose listing rows disagree on tracked attributes within a snapshot."""
+    return listings.host_attribute_conflicts(_models(spark, folder).hosts_lineage)
+
+
+def calendar_price_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar days and listings with a price, per snapshot."""
+    return calendar.calendar_price_coverage(_models(spark, folder).calendar_days)

@@ -510,3 +510,22 @@ FROM (
   UNION ALL SELECT 'calendar_scrapes', max(_loaded_at) FROM calendar_scrapes
   UNION ALL SELECT 'review_scrapes', max(_loaded_at) FROM review_scrapes
 )"""
+
+HOST_ATTRIBUTE_CONFLICTS_SQL = f"""
+SELECT * FROM (
+  SELECT {_int('host_id')} AS host_id, {SNAPSHOT_OF_PATH} AS snapshot_date, CAST(count(*) AS BIGINT) AS listing_rows,
+         CAST(count(DISTINCT (host_is_superhost = 't', host_response_time,
+              CAST(TRY_CAST(replace(host_response_rate, '%', '') AS DECIMAL(38,0)) / 100 AS DECIMAL(38,6)),
+              CAST(TRY_CAST(replace(host_acceptance_rate, '%', '') AS DECIMAL(38,0)) / 100 AS DECIMAL(38,6)),
+              TRY_CAST(TRY_CAST(host_listings_count AS DECIMAL(38,0)) AS BIGINT),
+              host_identity_verified = 't')) AS BIGINT) AS attribute_versions
+  FROM listing_scrapes WHERE host_id IS NOT NULL GROUP BY ALL
+) WHERE attribute_versions > 1"""
+
+CALENDAR_PRICE_COVERAGE_SQL = with_ctes(
+    """SELECT snapshot_date, CAST(count(*) AS BIGINT) AS days, CAST(count(price) AS BIGINT) AS priced_days,
+       count(price) / count(*) AS priced_share, CAST(count(DISTINCT listing_id) AS BIGINT) AS listings,
+       CAST(count(DISTINCT listing_id) FILTER (WHERE price IS NOT NULL) AS BIGINT) AS priced_listings
+FROM calendar_days GROUP BY snapshot_date""",
+    ["calendar_lineage", "calendar_days"],
+)

@@ -142,3 +142,23 @@ def approx_listing_nights_available(stg_calendar: DataFrame, rsd: float = 0.01)
         F.approx_count_distinct("listing_id", rsd).cast("double").alias("approx_listings"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def calendar_price_coverage(calendar_days: DataFrame) -> DataFrame:
+    """Per snapshot: calendar days and listings, and how many carry a price.
+
+    Revenue estimates multiply by the calendar price, so a snapshot whose
+    calendar carries no prices yields zero revenue; this report shows where.
+    """
+    priced = F.col("price").isNotNull()
+    agg = calendar_days.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(priced).alias("priced_days"),
+        F.count_distinct("listing_id").alias("listings"),
+        F.count_distinct(F.when(priced, F.col("listing_id"))).alias("priced_listings"),
+    )
+    return agg.select(
+        "snapshot_date", "days", "priced_days",
+        (F.col("priced_days") / F.col("days")).alias("priced_share"),
+        "listings", "priced_listings",
+    )

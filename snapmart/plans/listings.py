@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapmart.functions import relative_change_4dp, to_cents
 from snapmart.operators.history import point_in_time_lookup
 from snapmart.operators.snapshots import next_of, position_of, previous_of, snapshot_dates
-from snapmart.plans.marts import LISTING_TRACKED, latest_snapshot, median_from_doubled_cents, price_gaps
+from snapmart.plans.marts import HOST_TRACKED, LISTING_TRACKED, latest_snapshot, median_from_doubled_cents, price_gaps
 
 ENTIRE_HOME = "Entire home/apt"
 PRIVATE_ROOM = "Private room"
@@ -233,3 +233,20 @@ def approx_price_quantiles(stg_listings: DataFrame, accuracy: int = 10000) -> Da
         "neighbourhood", "room_type", "n",
         F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"), F.col("__q")[2].alias("p75"),
     )
+
+
+def host_attribute_conflicts(hosts_lineage: DataFrame) -> DataFrame:
+    """Hosts whose listing rows of one snapshot disagree on the tracked host
+    attributes. The host staging keeps one of those rows (the lowest record
+    number), so these are the observations the host history never sees.
+
+    The distinct count reduces each (host, snapshot) to its few distinct
+    attribute tuples on the map side, so a host with many listings does not
+    pile its rows into one task.
+    """
+    tuple_col = F.struct(*HOST_TRACKED)
+    agg = hosts_lineage.groupBy("host_id", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("listing_rows"),
+        F.count_distinct(tuple_col).alias("attribute_versions"),
+    )
+    return agg.where(F.col("attribute_versions") > 1)

@@ -62,6 +62,10 @@ class SnapshotModels:
     def stg_hosts(self) -> DataFrame:
         return staging.stg_hosts(self.raw_listings)
 
+    @cached_property
+    def hosts_lineage(self) -> DataFrame:
+        return staging.hosts_with_lineage(self.raw_listings)
+
     @cached_property
     def stg_reviews(self) -> DataFrame:
         return staging.stg_reviews(self.raw_reviews)

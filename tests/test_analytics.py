@@ -50,6 +50,8 @@ CASES = [
     ("ingest_backlog_status", jobs.ingest_backlog_status, sql.INGEST_BACKLOG_STATUS_SQL),
     ("load_history_report", jobs.load_history_report, sql.LOAD_HISTORY_REPORT_SQL),
     ("source_freshness", jobs.source_freshness, sql.SOURCE_FRESHNESS_SQL),
+    ("host_attribute_conflicts", jobs.host_attribute_conflicts, sql.HOST_ATTRIBUTE_CONFLICTS_SQL),
+    ("calendar_price_coverage", jobs.calendar_price_coverage, sql.CALENDAR_PRICE_COVERAGE_SQL),
 ]
 
 
