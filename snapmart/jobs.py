@@ -92,7 +92,7 @@ def monthly_review_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_calendar_month_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Per listing and month, calendar means from the newest covering snapshot."""
-    return marts.latest_calendar_month_averages(_models(spark, folder).fct_calendar_day)
+    return marts.latest_calendar_month_averages(_models(spark, folder).calendar_fact_days)
 
 
 def peer_price_medians(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +241,7 @@ def seasonal_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekend_price_premium(spark: SparkSession, folder: str) -> DataFrame:
     """Weekend against weekday calendar prices per listing and snapshot."""
-    return calendar.weekend_price_premium(_models(spark, folder).fct_calendar_day)
+    return calendar.weekend_price_premium(_models(spark, folder).calendar_fact_days)
 
 
 def pricing_gap_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +274,7 @@ def reviews_with_listing_version(spark: SparkSession, folder: str) -> DataFrame:
 def est_occupancy_price_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Occupancy estimates with the listing price as fallback."""
     m = _models(spark, folder)
-    return occupancy.est_occupancy_price_fallback(m.fct_reviews, m.fct_calendar_day, m.listing_per_snapshot)
+    return occupancy.est_occupancy_price_fallback(m.fct_reviews, m.calendar_fact_days, m.listing_per_snapshot)
 
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ class SnapshotModels:
         self.raw_listings = raw_listings
         self.raw_calendar = raw_calendar
         self.raw_reviews = raw_reviews
+        self._stored: set[str] = set()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> SnapshotModels:
@@ -93,9 +94,23 @@ class SnapshotModels:
             self.calendar_days, self.listing_per_snapshot, self.dim_listing, self.dim_host, self.calendar_lineage
         )
 
+    @property
+    def calendar_fact_days(self) -> DataFrame:
+        """The calendar fact's rows without its dimension keys.
+
+        The fact holds exactly one row per deduplicated calendar day, so
+        reports that need no version keys read these rows and skip the key
+        joins (which the optimizer cannot drop on its own). A stored fact is
+        read instead when there is one.
+        """
+        source = self.fct_calendar_day if "fct_calendar_day" in self._stored else self.calendar_days
+        return source.select(
+            "listing_id", "calendar_date", "is_available", "price", "minimum_nights", "snapshot_date"
+        )
+
     @cached_property
     def est_occupancy(self) -> DataFrame:
-        return marts.est_occupancy(self.fct_reviews, self.fct_calendar_day)
+        return marts.est_occupancy(self.fct_reviews, self.calendar_fact_days)
 
     @cached_property
     def pricing_gap(self) -> DataFrame:
@@ -104,6 +119,11 @@ class SnapshotModels:
     def dim_date(self, as_of: dt.date) -> DataFrame:
         return marts.dim_date(self.spark, as_of)
 
+    def publish(self, name: str, df: DataFrame) -> None:
+        """Use `df` (a stored copy) as model `name` from now on."""
+        self.__dict__[name] = df
+        self._stored.add(name)
+
     def __getitem__(self, name: str) -> DataFrame:
         """A model by its name, e.g. `models["dim_host"]`."""
         return getattr(self, name)
@@ -121,5 +141,5 @@ class SnapshotModels:
             path = f"{folder}/{name}"
             self[name].write.mode("overwrite").parquet(path)
             out[name] = self.spark.read.parquet(path)
-            self.__dict__[name] = out[name]
+            self.publish(name, out[name])
         return out
