@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions import date_attributes, snapshot_date_from_path
 from snapmart.operators.history import UNKNOWN_KEY
-from snapmart.operators.snapshots import next_of, snapshot_dates
+from snapmart.operators.snapshots import previous_of, snapshot_dates
 
 EMPTY_MARK = dt.date(1900, 1, 1)
 
@@ -76,20 +76,24 @@ def calendar_implied_bookings(calendar_days: DataFrame) -> DataFrame:
     """Nights that turned from available to unavailable (booked) or back (freed)
     between each snapshot and the one before it.
 
-    Rows of the previous snapshot are moved forward onto the next snapshot's
-    date and equi-joined on (listing, day, snapshot).
+    Each (listing, day) holds at most one row per snapshot, so a `lag` over
+    its rows ordered by snapshot finds the same day in the previous
+    observation; it counts only when that observation is the previous
+    snapshot of the table. One pass over the calendar, no self-join.
     """
     rows = calendar_days.where(F.col("snapshot_date").isNotNull()).select(
         "listing_id", "calendar_date", "snapshot_date", "is_available"
     )
     dates = snapshot_dates(rows)
-    before = rows.select(
-        "listing_id", "calendar_date",
-        next_of(dates, "snapshot_date").alias("snapshot_date"),
-        F.col("is_available").alias("was_available"),
-    ).where(F.col("snapshot_date").isNotNull())
-    pairs = rows.join(before, ["listing_id", "calendar_date", "snapshot_date"], "inner").where(
-        F.col("calendar_date") >= F.col("snapshot_date")
+    w = Window.partitionBy("listing_id", "calendar_date").orderBy("snapshot_date")
+    marked = rows.select(
+        "listing_id", "calendar_date", "snapshot_date", "is_available",
+        F.lag("snapshot_date").over(w).alias("__prev_snapshot"),
+        F.lag("is_available").over(w).alias("was_available"),
+    )
+    pairs = marked.where(
+        (F.col("__prev_snapshot") == previous_of(dates, "snapshot_date"))
+        & (F.col("calendar_date") >= F.col("snapshot_date"))
     )
     return pairs.groupBy("listing_id", "snapshot_date").agg(
         F.count(F.lit(1)).alias("nights_compared"),
