@@ -352,11 +352,12 @@ def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 27 model tests with failure counts and status.
 
-    The tested models are written once to a fresh folder under the checkpoint
+    The tested marts are written once to a fresh folder under the checkpoint
     root and every test reads them from there.
     """
-    stored = _models(spark, folder).stored(quality_suite.TESTED_MODELS, new_work_folder(spark, "quality"))
-    return quality_suite.data_quality_report(stored)
+    models = _models(spark, folder)
+    models.stored(quality_suite.STORED_MARTS, new_work_folder(spark, "quality"))
+    return quality_suite.data_quality_report({name: models[name] for name in quality_suite.TESTED_MODELS})
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The model test suite: 27 checks over staging and mart models, and the report
 that grades them pass, warn or error.
 
-The report first writes each model it tests to the checkpoint folder, so a
-model feeding several checks is computed once and the checks read it back.
+The report first writes each mart it tests to the checkpoint folder, so a
+mart feeding several checks (and later marts) is computed once and the checks
+read it back; staging views are read from the raw tables.
 """
 
 from __future__ import annotations
@@ -65,6 +66,9 @@ TESTED_MODELS = (
     "stg_calendar", "stg_listings", "stg_hosts", "stg_reviews", "dim_host", "dim_listing",
     "fct_calendar_day", "fct_reviews", "est_occupancy",
 )
+# The marts among them, stored once before the checks run; staging models are
+# views and each check reads them straight from the raw tables.
+STORED_MARTS = ("dim_host", "dim_listing", "fct_calendar_day", "fct_reviews", "est_occupancy")
 
 Models = Mapping[str, DataFrame]
 
