@@ -63,15 +63,16 @@ def overwrite_partitions(
     partition in at commit, so a failed run leaves the old partitions intact
     and a rerun is idempotent. The partitions may be read by `df` itself.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        if cluster_by:
-            df = df.repartitionByRange(*partition_by, cluster_by).sortWithinPartitions(*partition_by, cluster_by)
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if cluster_by:
+        df = df.repartitionByRange(*partition_by, cluster_by).sortWithinPartitions(*partition_by, cluster_by)
+    # The write option takes precedence over the session setting, so
+    # concurrent jobs in one session do not affect each other.
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
 
 
 def _sql_literal(value) -> str:
@@ -87,8 +88,9 @@ def drop_partitions(
 ) -> None:
     """Remove every partition whose first partition column equals one of `values`.
 
-    The folder is registered as a temporary external catalog table and each
-    matching partition is overwritten with no rows
+    The folder is registered as a temporary external catalog table (with
+    static partition overwrite as its own option) and each matching partition
+    is overwritten with no rows
     (`INSERT OVERWRITE ... PARTITION (first = v, rest...)`), which Spark
     commits by removing the matching folders. A value with no partition
     changes nothing, so dropping twice equals dropping once.
@@ -101,8 +103,10 @@ def drop_partitions(
     name = f"snapmart_drop_{uuid.uuid4().hex[:12]}"
     cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_cols)
-    spark.sql(f"CREATE TABLE `{name}` ({cols_ddl}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.sql(
+        f"CREATE TABLE `{name}` ({cols_ddl}) USING parquet OPTIONS (partitionOverwriteMode 'static') "
+        f"PARTITIONED BY ({parts}) LOCATION '{path}'"
+    )
     try:
         spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
         data_cols = [f for f in schema.fields if f.name not in partition_cols]
@@ -111,12 +115,10 @@ def drop_partitions(
             for f in [*data_cols, *[schema[c] for c in rest]]
         )
         spec_rest = "".join(f", `{c}`" for c in rest)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
         for v in values:
             spark.sql(
                 f"INSERT OVERWRITE TABLE `{name}` PARTITION (`{first}` = {_sql_literal(v)}{spec_rest}) "
                 f"SELECT {projection} WHERE false"
             )
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
