@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.functions import month_start, parse_date, strict_integer
 from snapmart.plans.staging import STG_CALENDAR_COLUMNS, stg_calendar
+from snapmart.sources import storage
 
 
 def stage_calendar_stream(raw_calendar: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -45,10 +46,12 @@ def review_month_counts_stream(raw_reviews: DataFrame, sink_path: str, checkpoin
 
     Each review id is kept once, from the first delivery holding it
     (streaming de-duplication keeps the seen ids in the state store, which
-    survives restarts through the checkpoint); the counts are then a streaming
-    aggregation. Every micro-batch replaces the published result with the
-    complete current counts, so after any delivery the table equals the batch
-    computation over the rows delivered so far.
+    survives restarts through the checkpoint); the counts are a streaming
+    aggregation in update mode. Each micro-batch carries only the groups it
+    changed, with their full current counts, and they are merged into the
+    published table by rewriting just the touched month partitions. After any
+    delivery the table equals the batch computation over the rows delivered
+    so far.
     """
     sightings = raw_reviews.select(
         strict_integer("id").alias("review_id"),
@@ -59,10 +62,27 @@ def review_month_counts_stream(raw_reviews: DataFrame, sink_path: str, checkpoin
     counts = first.groupBy("listing_id", "month_start").agg(F.count(F.lit(1)).alias("review_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_path)
+        merge_counts(batch, sink_path)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def merge_counts(updated: DataFrame, sink_path: str) -> None:
+    """Replace the counts of the updated (listing, month) groups in the table at
+    `sink_path` (partitioned by month), keeping every other group."""
+    spark = updated.sparkSession
+    touched = updated.select("month_start").distinct()
+    if storage.table_exists(spark, sink_path):
+        existing = spark.read.parquet(sink_path).join(F.broadcast(touched), ["month_start"], "left_semi")
+        kept = existing.join(updated.select("listing_id", "month_start"), ["listing_id", "month_start"], "left_anti")
+        merged = kept.unionByName(updated.select(*kept.columns))
+    else:
+        merged = updated
+    storage.overwrite_partitions(merged.select("listing_id", "review_count", "month_start"), sink_path, ["month_start"])
+
+
+def read_review_month_counts(spark, sink_path: str) -> DataFrame:
+    """The published running counts in report column order."""
+    return spark.read.parquet(sink_path).select("listing_id", "month_start", "review_count")
