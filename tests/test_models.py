@@ -26,3 +26,24 @@ def test_model_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     n = assert_same_rows(job(spark, folder), folder, sql)
     assert n > 0
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_history_has_no_overlaps_and_one_current_version(spark, request, which):
+    from snapmart.plans import quality_suite
+    from snapmart.plans.models import SnapshotModels
+
+    models = SnapshotModels.from_folder(spark, request.getfixturevalue(which))
+    assert quality_suite.scd2_integrity_check(models).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_point_in_time_joins_keep_every_fact_row(spark, request, which):
+    from snapmart.plans.models import SnapshotModels
+
+    models = SnapshotModels.from_folder(spark, request.getfixturevalue(which))
+    days = models.calendar_days.count()
+    assert models.fct_calendar_day.count() == days
+    assert models.fct_calendar_day.select("calendar_day_key").distinct().count() == days
+    reviews = jobs.reviews_with_listing_version(spark, request.getfixturevalue(which)).count()
+    assert reviews == models.fct_reviews.count()
