@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC clock, adaptive execution with skew-join
 # splitting, and no web UI. A low file-open cost lets a small file with
 # several row groups be split across cores; large inputs still split at
-# `spark.sql.files.maxPartitionBytes`.
+# `spark.sql.files.maxPartitionBytes`. Streaming state (every review id ever
+# seen, for instance) lives in RocksDB on local disk instead of the executor
+# heap; a checkpoint keeps the provider it was started with.
 DEFAULT_CONF = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
