@@ -139,6 +139,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _fused_key_and_null_counts(df: DataFrame, key: tuple[str, ...], null_cols: list[str]) -> DataFrame:
+    """One row: repeated `key` tuples and the NULL count of each of `null_cols`,
+    from a single grouped pass (NULL counts are summed over the key groups)."""
+    groups = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__g_{c}") for c in null_cols],
+    )
+    return groups.agg(
+        F.count_if(F.col("__n") > 1).alias("__repeated"),
+        *[F.coalesce(F.sum(f"__g_{c}"), F.lit(0)).alias(f"__null_{c}") for c in null_cols],
+    )
+
+
 def _test_row(name: str, failures: DataFrame, severity: str) -> DataFrame:
     """One report row from a one-row frame holding column `failures`."""
     return failures.select(
@@ -154,18 +167,33 @@ def data_quality_report(models: Models) -> DataFrame:
     Every test runs even when others fail; only counts are computed.
     """
     rows = []
-    nulls = not_null_checks(models)
+    combos = dict(UNIQUE_COMBINATIONS)
+    fused = {m: _fused_key_and_null_counts(models[m], combos[m], [c for m2, c in NOT_NULL if m2 == m])
+             for m in combos if any(m2 == m for m2, _ in NOT_NULL)}
+    nulls = _union(
+        [
+            null_counts(models[m], m, [c for m2, c in NOT_NULL if m2 == m], [c for m2, c in WARN_NOT_NULL if m2 == m])
+            for m in dict.fromkeys(m for m, _ in NOT_NULL)
+            if m not in fused
+        ]
+    )
     for model, col in NOT_NULL:
-        one = nulls.where((F.col("model") == model) & (F.col("column_name") == col)).select(
-            F.col("null_rows").alias("failures")
-        )
+        if model in fused:
+            one = fused[model].select(F.col(f"__null_{col}").alias("failures"))
+        else:
+            one = nulls.where((F.col("model") == model) & (F.col("column_name") == col)).select(
+                F.col("null_rows").alias("failures")
+            )
         severity = "warn" if (model, col) in WARN_NOT_NULL else "error"
         rows.append(_test_row(f"not_null_checks:{model}.{col}", one, severity))
     for model, col in UNIQUE_KEYS:
         n = repeated_values(models[model], model, col).agg(F.count(F.lit(1)).alias("failures"))
         rows.append(_test_row(f"unique_key_checks:{model}.{col}", n, "error"))
     for model, cols in UNIQUE_COMBINATIONS:
-        n = repeated_tuples(models[model], model, cols).select(F.col("repeated_tuples").alias("failures"))
+        if model in fused:
+            n = fused[model].select(F.col("__repeated").alias("failures"))
+        else:
+            n = repeated_tuples(models[model], model, cols).select(F.col("repeated_tuples").alias("failures"))
         rows.append(_test_row(f"unique_combination_checks:{model}.{','.join(cols)}", n, "error"))
     n = room_type_accepted_values(models).agg(F.count(F.lit(1)).alias("failures"))
     rows.append(_test_row("room_type_accepted_values:stg_listings.room_type", n, "error"))
