@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +24,16 @@ SLICE = 1 << 20
 
 
 def distinct_texts(documents: DataFrame) -> DataFrame:
-    """One row per distinct text: key, short_key, text, its smallest doc_id and number of copies.
+    """One row per distinct text: key, text, its smallest doc_id and number of copies.
 
     Copies are combined before the shuffle, so a text that many documents
-    share is no hot key.
+    share is no hot key. Callers read all columns each time, which lets Spark
+    shuffle the texts once and reuse them.
     """
     return (
         documents.where("text IS NOT NULL").groupBy(text_key("text").alias("key"))
         .agg(F.first("text").alias("text"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("short_key", F.xxhash64("key"))
+        .where("key IS NOT NULL")  # a join would add this to one reader only, whose plan would then differ
     )
 
 
@@ -56,28 +58,46 @@ def window_anchors(hashes: np.ndarray, windows: int, span: int) -> tuple[np.ndar
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
+def spread(key: bytes, place: int) -> int:
+    """A number that depends on the row alone, for rows that need not meet others."""
+    return xxhash.xxh3_64_intdigest(key, place) - (1 << 63)
+
+
 def repeated_anchors(texts: DataFrame, anchors: Callable[[str], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Places of the anchors that occur more than once, as one array per text.
+    """Texts (all columns) with `places`, an array of their anchors that occur more than once.
 
     `anchors` gives a text's anchor places and a 64-bit hash of the content
-    around each. A hash collision only adds a place to compare.
+    around each. A hash collision only adds a place to compare. Anchors that
+    repeat within a batch are settled there: one row speaks for them (it
+    counts twice), the others travel under scattered numbers, so a passage
+    that most documents share does not gather in one task.
     """
 
     def run(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         found = [anchors(t) for t in batch.column("text").to_pylist()]
-        sizes = [len(place) for place, _ in found]
+        text = np.repeat(np.arange(len(found)), [len(place) for place, _ in found])
         none = np.zeros(0, np.int64)
+        anchor = np.concatenate([h.view(np.int64) for _, h in found] or [none])
+        place = np.concatenate([place for place, _ in found] or [none])
+        _, first, group, size = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+        settled = size[group] > 1
+        others = settled.copy()
+        others[first] = False
+        keys = batch.column("key").to_pylist()
+        for i in np.flatnonzero(others):
+            anchor[i] = spread(keys[text[i]], int(place[i]))
         return {
-            "anchor": np.concatenate([h.view(np.int64) for _, h in found] or [none]),
-            "short_key": np.repeat(batch.column("short_key").to_numpy(), sizes),
-            "place": np.concatenate([place for place, _ in found] or [none]).astype(np.int32),
+            "anchor": anchor,
+            "text_key": batch.column("key").take(pa.array(text)),
+            "place": place.astype(np.int32), "weight": 1 + settled.astype(np.int8),
         }
 
-    rows = map_batches(texts.select("short_key", "text"), run, "anchor bigint, short_key bigint, place int")
-    return (
-        rows.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-        .groupBy("short_key").agg(F.collect_set("place").alias("places"))
+    rows = map_batches(texts, run, "anchor bigint, text_key binary, place int, weight tinyint")
+    places = (
+        rows.withColumn("n", F.sum("weight").over(Window.partitionBy("anchor"))).where("n > 1")
+        .groupBy("text_key").agg(F.collect_set("place").alias("places"))
     )
+    return texts.join(places, F.col("key") == F.col("text_key")).drop("text_key")
 
 
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.common import map_batches
-from snapmart.llm.repeats import covered, distinct_texts, repeated_anchors, runs, window_anchors, with_ranges
+from snapmart.llm.repeats import (
+    covered, distinct_texts, repeated_anchors, runs, spread, window_anchors, with_ranges,
+)
 
 ROUNDS = 2
 #: After two rounds a symbol's start and name depend on at most this many words
@@ -75,6 +77,12 @@ def text_anchors(names: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
     return place + BEFORE, first, last
 
 
+def corpus_order(row: tuple) -> tuple:
+    """Sorts rows (anchor, first_id, key, start, ...) as the corpus does, NULL ids last."""
+    _, first_id, key, start, *_ = row
+    return first_id is None, first_id or 0, key, start
+
+
 def later_repeats(texts: DataFrame, window: int) -> DataFrame:
     """Ranges (key, start, end) of words covered by windows that also start earlier."""
 
@@ -85,19 +93,28 @@ def later_repeats(texts: DataFrame, window: int) -> DataFrame:
         return place, around[place - BEFORE] if len(place) else around[:0]
 
     def sequences(batch: pa.RecordBatch) -> dict[str, list]:
-        out: dict[str, list] = {c: [] for c in ("anchor", "first_id", "key", "start", "hashes")}
+        rows: list[tuple] = []
+        earliest: dict[bytes, int] = {}
         columns = (batch.column(c).to_pylist() for c in ("text", "first_id", "key"))
         for text, first_id, key, known in zip(*columns, batch.column("places")):
             names = word_names(text.encode().split())
             place, first, last = text_anchors(names, window)
             hashes, around = sequence_names(names, window), sequence_names(names, BEFORE + AFTER)
             for i in np.flatnonzero(np.isin(place, known.values.to_numpy())):
-                out["anchor"].append(int(around[place[i] - BEFORE].view(np.int64)))
-                out["first_id"].append(first_id)
-                out["key"].append(key)
-                out["start"].append(int(first[i]))
-                out["hashes"].append(hashes[first[i]:last[i] + 1].tobytes())
-        return out
+                own = hashes[first[i]:last[i] + 1].tobytes()
+                anchor = int(around[place[i] - BEFORE].view(np.int64))
+                row = anchor, first_id, key, int(first[i]), int(last[i]) + window, own
+                at = earliest.setdefault(own, len(rows))
+                if at == len(rows):
+                    rows.append(row)
+                    continue
+                # Of equal rows only the earliest is compared with other tasks'
+                # rows; the others are later repeats in all their windows.
+                if corpus_order(row) < corpus_order(rows[at]):
+                    rows[at], row = row, rows[at]
+                rows.append((spread(row[2], row[3]), *row[1:5], None))
+        names = ("anchor", "first_id", "key", "start", "end", "hashes")
+        return dict(zip(names, zip(*rows))) if rows else {c: [] for c in names}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come by anchor, then in corpus order, so the first of equal
@@ -105,6 +122,8 @@ def later_repeats(texts: DataFrame, window: int) -> DataFrame:
         # batch; its windows are remembered, never its rows.
         anchor, seen = None, np.zeros(0, np.uint64)
         for batch in batches:
+            yield batch.filter(batch.column("hashes").is_null()).select(["key", "start", "end"])
+            batch = batch.filter(batch.column("hashes").is_valid())
             if not batch.num_rows:
                 continue
             anchors = batch.column("anchor").to_numpy()
@@ -133,8 +152,10 @@ def later_repeats(texts: DataFrame, window: int) -> DataFrame:
                 pa.array((begin + base).astype(np.int32)), pa.array((end + base + window - 1).astype(np.int32)),
             ], ["key", "start", "end"])
 
-    marked = texts.join(repeated_anchors(texts, places), "short_key").select("text", "first_id", "key", "places")
-    rows = map_batches(marked, sequences, "anchor bigint, first_id bigint, key binary, start int, hashes binary")
+    rows = map_batches(
+        repeated_anchors(texts, places), sequences,
+        "anchor bigint, first_id bigint, key binary, start int, end int, hashes binary",
+    )
     ordered = rows.repartition("anchor").sortWithinPartitions(
         "anchor", F.asc_nulls_last("first_id"), "key", "start"
     )
@@ -180,7 +201,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, keep_layout: bool = F
         return out | {"key": batch.column("key"), "first_id": batch.column("first_id")}
 
     return map_batches(
-        with_ranges(texts, later_repeats(texts, window)).select("key", "first_id", "text", "starts", "ends"),
+        with_ranges(texts, later_repeats(texts, window)),
         finish, "key binary, first_id bigint, n_words bigint, n_removed bigint, kept string",
     )
 

@@ -19,11 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
 from snapmart.llm.common import map_batches
-from snapmart.llm.repeats import covered, distinct_texts, repeated_anchors, runs, window_anchors, with_ranges
+from snapmart.llm.repeats import (
+    covered, distinct_texts, repeated_anchors, runs, spread, window_anchors, with_ranges,
+)
 
 
 #: Suffixes looked at together. A block only ends where the next suffix can
@@ -126,19 +129,28 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
         return place, np.array([digest(data[p:p + certain]) for p in place.tolist()], dtype=np.uint64)
 
     def contexts(batch: pa.RecordBatch) -> dict[str, list]:
-        out: dict[str, list] = {c: [] for c in ("anchor", "key", "place", "first", "last", "context")}
+        rows: list[tuple] = []
+        alike: dict[tuple[bytes, int], int] = {}  # first row with a context, or -1 once that is settled
         for text, key, known in zip(batch.column("text").to_pylist(), batch.column("key").to_pylist(), batch.column("places")):
             data = text.encode()
             place, first, last = text_anchors(data, length)
             chosen = np.isin(place, known.values.to_numpy())
             for p, f, e in zip(place[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist()):
-                out["anchor"].append(xxhash.xxh3_64_intdigest(data[p:p + certain]) - (1 << 63))
-                out["key"].append(key)
-                out["place"].append(p)
-                out["first"].append(f)
-                out["last"].append(e)
-                out["context"].append(data[f:e + length])
-        return out
+                context = data[f:e + length]
+                earlier = alike.setdefault((context, p - f), len(rows))
+                if earlier == len(rows):
+                    anchor = xxhash.xxh3_64_intdigest(data[p:p + certain]) - (1 << 63)
+                    rows.append((anchor, key, p, f, e, context))
+                    continue
+                # Equal contexts repeat each other in all their windows. One stays
+                # to be compared with others; the ranges are settled.
+                if earlier >= 0:
+                    _, other, q, g, h, _ = rows[earlier]
+                    rows.append((spread(other, q), other, q, g, h, None))
+                    alike[context, p - f] = -1
+                rows.append((spread(key, p), key, p, f, e, None))
+        columns = ("anchor", "key", "place", "first", "last", "context")
+        return dict(zip(columns, zip(*rows))) if rows else {c: [] for c in columns}
 
     def ranges_of(block: list[Suffix]) -> pa.RecordBatch:
         repeated = induce(block, length)
@@ -155,6 +167,11 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queue = SuffixQueue()
         for batch in batches:
+            settled = batch.filter(batch.column("context").is_null())
+            yield pa.RecordBatch.from_arrays([
+                settled.column("key"), settled.column("first"), pc.add(settled.column("last"), pa.scalar(length, pa.int32())),
+            ], ["key", "start", "end"])
+            batch = batch.filter(batch.column("context").is_valid())
             for key, place, first, last, context in zip(*(
                 batch.column(c).to_pylist() for c in ("key", "place", "first", "last", "context")
             )):
@@ -169,8 +186,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
         if block:
             yield ranges_of(block)
 
-    marked = texts.join(repeated_anchors(texts, places), "short_key").select("text", "key", "places")
-    rows = map_batches(marked, contexts, "anchor bigint, key binary, place int, first int, last int, context binary")
+    rows = map_batches(repeated_anchors(texts, places), contexts, "anchor bigint, key binary, place int, first int, last int, context binary")
     return rows.repartition("anchor").drop("anchor").mapInArrow(sort, "key binary, start int, end int")
 
 
@@ -202,6 +218,6 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
         return out | {"key": batch.column("key")}
 
     return map_batches(
-        with_ranges(texts, repeated_ranges(texts, length)).select("key", "text", "copies", "starts", "ends"),
+        with_ranges(texts, repeated_ranges(texts, length)),
         finish, "key binary, n_bytes bigint, starts array<int>, ends array<int>, kept binary",
     )
