@@ -6,7 +6,8 @@ fingerprints meet in some shard. Inside a shard a vantage-point tree splits the
 fingerprints by their Hamming distance to one of them; by the triangle
 inequality only those within 3 of the splitting radius can have partners on
 the other side, so just these go down both branches. Equal fingerprints are one
-row from the start.
+row from the start, and a shard returns only as many links as connect its
+groups.
 """
 
 from __future__ import annotations
@@ -84,6 +85,19 @@ def close_pairs(codes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(left), np.concatenate(right)
 
 
+def spanning_links(count: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At most `count` - 1 links that connect the same places as the pairs (a, b) do."""
+    root = np.arange(count)
+    while True:
+        low = np.minimum(root[a], root[b])
+        if np.array_equal(root[a], low) and np.array_equal(root[b], low):
+            linked = np.flatnonzero(root != np.arange(count))
+            return linked, root[linked]
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        root = root[root]
+
+
 def links(codes: DataFrame, bits: int = 3) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints that connect every group of
     fingerprints linked by at most `bits` (up to 3) differing bits."""
@@ -107,15 +121,15 @@ def links(codes: DataFrame, bits: int = 3) -> DataFrame:
             for step in range(1, min(LEAF, int(sizes.max(initial=0)))):
                 same = small[step:] & (shard[step:] == shard[:-step])
                 near = np.flatnonzero(same & (np.bitwise_count(values[step:] ^ values[:-step]) <= bits))
-                found_a.append(code[near])
-                found_b.append(code[near + step])
+                found_a.append(near)
+                found_b.append(near + step)
             for n in np.flatnonzero(sizes > LEAF):
-                part = slice(cuts[n], cuts[n + 1])
-                a, b = close_pairs(values[part], bits)
-                found_a.append(code[part][a])
-                found_b.append(code[part][b])
+                a, b = close_pairs(values[cuts[n]:cuts[n + 1]], bits)
+                found_a.append(a + cuts[n])
+                found_b.append(b + cuts[n])
             none = [np.zeros(0, np.int64)]
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(f or none)) for f in (found_a, found_b)], ["a", "b"])
+            a, b = spanning_links(len(code), np.concatenate(found_a or none), np.concatenate(found_b or none))
+            return pa.RecordBatch.from_arrays([pa.array(code[a]), pa.array(code[b])], ["a", "b"])
 
         for batch in batches:
             shard = np.concatenate([rest[0], batch.column("shard").to_numpy()])
