@@ -3,9 +3,9 @@
     python -m snapmart <job> <folder> [--output PATH] [--show N] [--master URL]
 
 The job's result is written as Parquet to PATH when given, else its first N
-rows are printed. `python -m snapmart --list` names the jobs. With
-`--fail-on-error`, a data-quality report with a failed error-severity test
-ends the run with exit status 1 (warnings pass).
+rows are printed. `python -m snapmart --list` names the jobs. A data-quality
+report with a failed error-severity test ends the run with exit status 1
+(warnings pass), unless `--report-only` is given.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument(
-        "--fail-on-error",
+        "--report-only",
         action="store_true",
-        help="with data_quality_report: exit with status 1 when an error-severity test fails",
+        help="with data_quality_report: exit with status 0 even when an error-severity test fails",
     )
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
-    if args.fail_on_error and args.job == "data_quality_report":
+    if not args.report_only and args.job == "data_quality_report":
         try:
             quality_suite.raise_on_errors(result)
         except quality_suite.QualityError as exc:

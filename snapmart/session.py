@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,11 +39,14 @@ def build_session(master: str | None = None, app_name: str = "snapmart", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
-    Jobs cut lineage and store their tables there. When the setting is empty
-    (a local session), a fresh local folder is made and set.
+    Jobs cut lineage and store their tables there. A local session without
+    the setting gets a fresh local folder; on a cluster, machines would not see
+    each other's local folders, so the setting is required there.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="snapmart-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

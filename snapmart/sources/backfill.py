@@ -1,8 +1,8 @@
 """Repairing a snapshot that was loaded with the wrong column mapping.
 
-The repair deletes every raw row of the snapshot, reloads its landed files
-bound by header name (even though the load log lists them as loaded), logs
-the reload, and offers the verification counts used to confirm the fix.
+The repair reloads the snapshot's landed files bound by header name (even though
+the load log lists them as loaded), deletes the rows loaded before, and offers
+the verification counts used to confirm the fix.
 """
 
 from __future__ import annotations
@@ -28,14 +28,24 @@ def snapshot_files(spark: SparkSession, landing_root: str, table: str, day: dt.d
 def backfill_snapshot(
     spark: SparkSession, landing_root: str, store: loader.RawStore, table: str, day: dt.date
 ) -> DataFrame:
-    """Delete the snapshot's raw rows, then reload its files by header name.
+    """Reload the snapshot's files by header name, then delete its older rows.
 
-    The reload aborts as a whole on any malformed record, so a failed repair
-    leaves the snapshot empty and logged as failed rather than half loaded.
+    The old rows stay until every file has loaded. A snapshot without landed
+    files, or with a bad one, raises an error and keeps them. A run that stops
+    between the two steps leaves both versions; running it again keeps one.
     """
-    raw_store.delete_snapshot(spark, store.table_path(table), day, loader.RAW_PARTITIONS)
     files = snapshot_files(spark, landing_root, table, day)
-    return loader.load_files(spark, landing_root, files, store, loader.ABORT)
+    if not files:
+        raise ValueError(f"no landed files for {table} of {day}; its stored rows are kept")
+    load_id = loader.new_load_id()
+    result = loader.load_files(spark, landing_root, files, store, loader.ABORT, load_id=load_id)
+    failed = result.where(F.col("status") != loader.LOADED).first()
+    if failed:
+        raise ValueError(f"{failed['file_name']}: {failed['first_error_message']}; stored rows of {day} are kept")
+    raw_store.delete_snapshot(
+        spark, store.table_path(table), day, loader.RAW_PARTITIONS, keep=F.col("_load_id") == load_id
+    )
+    return result
 
 
 def room_type_counts(spark: SparkSession, store: loader.RawStore, day: dt.date) -> DataFrame:

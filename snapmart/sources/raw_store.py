@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions import snapshot_date_from_path
@@ -39,9 +39,10 @@ def delete_snapshot(
     path: str,
     snapshot: dt.date,
     partition_cols: Sequence[str] = (SNAPSHOT_PARTITION,),
+    keep: Column | None = None,
 ) -> None:
     """Remove from the stored raw table every row whose `_source_file` contains
-    `dt=<snapshot>`.
+    `dt=<snapshot>`, but for rows that fit `keep`.
 
     Partitions whose rows all match are dropped whole; a partition that holds
     matching and other rows (a path naming two dates) is rewritten without the
@@ -52,18 +53,24 @@ def delete_snapshot(
     pattern = f"dt={snapshot.isoformat()}"
     table = spark.read.parquet(path)
     matches = F.col("_source_file").contains(pattern)
-    first = partition_cols[0]
+    if keep is not None:
+        matches = matches & ~keep
     per_partition = (
-        table.groupBy(first)
+        table.groupBy(*partition_cols)
         .agg(F.count_if(matches).alias("hit"), F.count(F.lit(1)).alias("n"))
         .where(F.col("hit") > 0)
         .collect()
     )
-    whole = [r[first] for r in per_partition if r["hit"] == r["n"]]
-    partial = [r[first] for r in per_partition if r["hit"] < r["n"]]
+    whole = [tuple(r[c] for c in partition_cols) for r in per_partition if r["hit"] == r["n"]]
+    partial = [r for r in per_partition if r["hit"] < r["n"]]
     if partial:
-        keep = table.where(F.col(first).isin(partial) & ~matches)
-        storage.overwrite_partitions(keep, path, list(partition_cols))
+        touched = F.lit(False)
+        for r in partial:
+            same = F.lit(True)
+            for c in partition_cols:
+                same = same & F.col(c).eqNullSafe(F.lit(r[c]))
+            touched = touched | same
+        storage.overwrite_partitions(table.where(touched & ~matches), path, list(partition_cols))
     storage.drop_partitions(spark, path, list(partition_cols), whole)
 
 

@@ -42,20 +42,21 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_clustered(
-    df: DataFrame, path: str, partition_by: str, cluster_by: str, mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str], mode: str = "overwrite"
 ) -> None:
     """Write partitioned by `partition_by`, rows sorted by `cluster_by` inside.
 
-    Range partitioning on both columns gives each task a contiguous slice, so
-    every file holds a narrow range of `cluster_by` and its Parquet min/max
-    statistics let date filters skip it.
+    Range partitioning on all these columns gives each task a contiguous slice, so
+    every file holds a narrow range of the first cluster column and its Parquet
+    min/max statistics let filters skip it. The last cluster column should have
+    many values, so that a large group of equal leading ones can be split.
     """
-    ordered = df.repartitionByRange(partition_by, cluster_by).sortWithinPartitions(partition_by, cluster_by)
+    ordered = df.repartitionByRange(partition_by, *cluster_by).sortWithinPartitions(partition_by, *cluster_by)
     ordered.write.mode(mode).partitionBy(partition_by).parquet(path)
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: str | None = None
+    df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = ()
 ) -> None:
     """Replace exactly the partitions that `df` has rows for; others stay.
 
@@ -64,7 +65,7 @@ def overwrite_partitions(
     and a rerun is idempotent. The partitions may be read by `df` itself.
     """
     if cluster_by:
-        df = df.repartitionByRange(*partition_by, cluster_by).sortWithinPartitions(*partition_by, cluster_by)
+        df = df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
     # The write option takes precedence over the session setting, so
     # concurrent jobs in one session do not affect each other.
     (
@@ -76,6 +77,8 @@ def overwrite_partitions(
 
 
 def _sql_literal(value) -> str:
+    if value is None:
+        return "null"
     text = str(value).replace("'", "''")
     return f"'{text}'"
 
@@ -86,7 +89,8 @@ def drop_partitions(
     partition_cols: Sequence[str],
     values: Iterable,
 ) -> None:
-    """Remove every partition whose first partition column equals one of `values`.
+    """Remove every partition whose first partition column equals one of
+    `values`, or whose leading columns equal it where a value is a tuple.
 
     The folder is registered as a temporary external catalog table (with
     static partition overwrite as its own option) and each matching partition
@@ -95,11 +99,10 @@ def drop_partitions(
     commits by removing the matching folders. A value with no partition
     changes nothing, so dropping twice equals dropping once.
     """
-    values = [v for v in values if v is not None]
+    values = [v if isinstance(v, tuple) else (v,) for v in values if v is not None]
     if not values or not table_exists(spark, path):
         return
     schema = spark.read.parquet(path).schema
-    first, rest = partition_cols[0], list(partition_cols[1:])
     name = f"snapmart_drop_{uuid.uuid4().hex[:12]}"
     cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_cols)
@@ -110,15 +113,15 @@ def drop_partitions(
     try:
         spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
         data_cols = [f for f in schema.fields if f.name not in partition_cols]
-        projection = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-            for f in [*data_cols, *[schema[c] for c in rest]]
-        )
-        spec_rest = "".join(f", `{c}`" for c in rest)
-        for v in values:
+        for value in values:
+            rest = partition_cols[len(value):]
+            projection = ", ".join(
+                f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                for f in [*data_cols, *[schema[c] for c in rest]]
+            )
+            spec = [f"`{c}` = {_sql_literal(v)}" for c, v in zip(partition_cols, value)] + [f"`{c}`" for c in rest]
             spark.sql(
-                f"INSERT OVERWRITE TABLE `{name}` PARTITION (`{first}` = {_sql_literal(v)}{spec_rest}) "
-                f"SELECT {projection} WHERE false"
+                f"INSERT OVERWRITE TABLE `{name}` PARTITION ({', '.join(spec)}) SELECT {projection} WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")

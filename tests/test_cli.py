@@ -30,4 +30,4 @@ def test_quality_report_passes_or_fails_the_run(spark, sf0001):
                                 "test_name string, failures bigint, severity string, status string")
     with pytest.raises(quality_suite.QualityError):
         quality_suite.raise_on_errors(bad)
-    assert main(["data_quality_report", sf0001, "--fail-on-error", "--show", "1"]) in (0, 1)
+    assert main(["data_quality_report", sf0001, "--report-only", "--show", "1"]) == 0

@@ -44,7 +44,7 @@ def test_late_snapshot_is_missed_then_reprocessed(spark, odd, scratch):
 def test_reprocess_removes_vanished_snapshot(spark, odd, scratch):
     models = SnapshotModels.from_folder(spark, odd)
     path = os.path.join(scratch, "fact")
-    storage.write_clustered(models.fct_calendar_day, path, "snapshot_date", "calendar_date")
+    storage.write_clustered(models.fct_calendar_day, path, "snapshot_date", ["calendar_date", "listing_id"])
     last = dt.date(2026, 6, 24)
     shrunk = SnapshotModels(
         models.raw_listings, models.raw_calendar.where(~F.col("_source_file").contains("dt=2026-06-24")), models.raw_reviews
