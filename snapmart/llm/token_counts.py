@@ -13,25 +13,30 @@ over them gives the count of the whole.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: The word pattern of byte-level BPE tokenizers of this family. White space is
-#: spelled out, since `\s` differs between pattern libraries.
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORDS = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+#: Characters whose class no version of the Unicode tables disputes. Only texts of
+#: these are split here; the tokenizer itself takes the others.
+SETTLED = re.compile(r"[\x00-\u024f\u2010-\u2027\u20ac\u2122]*")
+#: Letters, numbers and white space among them, spelled out since `\w` and `\s`
+#: differ between pattern libraries.
+LETTERS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+NUMBERS = r"0-9\xb2\xb3\xb9\xbc-\xbe"
+WHITE = r"\t-\r \x85\xa0"
+#: The word pattern of byte-level BPE tokenizers of this family.
+WORDS = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{WHITE}{LETTERS}{NUMBERS}]+"
+    rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 )
-BOUNDARY = regex.compile(rf"(?<=[^{WHITE}])(?=[{WHITE}])")
-LAST_BOUNDARY = regex.compile(rf"(?s).*[^{WHITE}](?=[{WHITE}])")
-#: Characters whose class no version of the Unicode tables disputes.
-SETTLED = regex.compile(r"[\x00-\u024f\u2010-\u2027\u20ac\u2122]*")
+BOUNDARY = re.compile(rf"(?<=[^{WHITE}])(?=[{WHITE}])")
+LAST_BOUNDARY = re.compile(rf"(?s).*[^{WHITE}](?=[{WHITE}])")
 #: Transitions kept per Python worker, and the longest word worth keeping.
 MAX_TRANSITIONS = 500_000
 MAX_KEPT_WORD = 64
@@ -81,7 +86,7 @@ class CountingTransducer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.split = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
+        self.split = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.emitted = Transitions(self.tokenizer)
 
     def run(self, text: str) -> int:
