@@ -58,8 +58,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document as little-endian unsigned 32-bit numbers."""
-    ids, _ = bpe_codec.token_ids(docs, tokenizer_file(WORD_BPE))
-    return docs.select("doc_id", ids.alias("ids")).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    coded = bpe_codec.token_ids(docs, tokenizer_file(WORD_BPE))
+    return docs.select("doc_id", coded.alias("out")).select("doc_id", "out.ids").withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -8,23 +8,22 @@ id.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from array import array
-from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapmart.llm import lexicon
-from snapmart.llm.token_counts import SETTLED, byte_characters
+from snapmart.llm.token_counts import LETTERS, NUMBERS, SETTLED, WHITE, byte_characters
 
 #: Word pattern of the tokenizer, applied to lower-cased text.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0\p{L}\p{N}]+")
+WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{WHITE}{LETTERS}{NUMBERS}]+")
 #: Most frequent words compiled into the lexicon; more words, more memory.
 LEXICON_WORDS = 1 << 16
 #: Words kept per Python worker, and the longest word worth keeping.
@@ -32,14 +31,9 @@ MAX_KEPT_WORDS = 300_000
 MAX_KEPT_LENGTH = 64
 
 
-class Piece(NamedTuple):
-    ids: bytes  # little-endian unsigned 32-bit numbers
-    tokens: str  # the tokens as the decoder joins them
-
-
 class WordCodec(dict):
-    """Pieces of the words met so far; a missing one is looked up in the
-    lexicon, then merged."""
+    """Ids of the words met so far, as little-endian unsigned 32-bit numbers. A
+    missing word is looked up in the lexicon, then merged."""
 
     def __init__(self, path: str, block: bytes | None = None):
         super().__init__()
@@ -48,39 +42,34 @@ class WordCodec(dict):
         self.characters = byte_characters()
         self.names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         special = self.tokenizer.get_added_tokens_decoder()
-        self.special = {t.content: Piece(array("I", [i]).tobytes(), t.content) for i, t in special.items()}
-        self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.special = {t.content: array("I", [i]).tobytes() for i, t in special.items()}
+        self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word by the tokenizer's merge rules."""
-        mapped = "".join([self.characters[b] for b in word.encode()])
+        plain = word.isascii() and word.isprintable()  # such bytes stand for themselves
+        mapped = word if plain else "".join([self.characters[b] for b in word.encode()])
         return [t.id for t in self.tokenizer.model.tokenize(mapped)]
 
-    def piece(self, ids: list[int]) -> Piece:
-        return Piece(array("I", ids).tobytes(), " ".join([self.names[i] for i in ids]))
-
-    def __missing__(self, word: str) -> Piece:
-        ids = self.lexicon.get(word.encode()) if self.lexicon else None
-        piece = self.piece(self.merge(word) if ids is None else ids)
+    def __missing__(self, word: str) -> bytes:
+        found = self.lexicon.get(word.encode()) if self.lexicon else None
+        ids = array("I", self.merge(word) if found is None else found).tobytes()
         if len(word) <= MAX_KEPT_LENGTH:
             if len(self) >= MAX_KEPT_WORDS:
                 self.clear()
-            self[word] = piece
-        return piece
+            self[word] = ids
+        return ids
 
-    def pieces(self, text: str | None) -> list[Piece]:
-        """The text's words in order, with special tokens' strings as tokens."""
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text; a special token's string is that token."""
         if not text:
-            return []
+            return b""
         if self.split and "<|" in text and self.split.search(text):
             parts = self.split.split(text)
-            return [p for part in parts for p in ([self.special[part]] if part in self.special else self.pieces(part))]
+            return b"".join([self.special[p] if p in self.special else self.encode(p) for p in parts])
         if not SETTLED.fullmatch(text):
-            return [self.piece(self.tokenizer.encode(text, add_special_tokens=False).ids)]
-        return list(map(self.__getitem__, WORDS.findall(text.lower())))
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join([p.ids for p in self.pieces(text)])
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.__getitem__, WORDS.findall(text.lower())))
 
     def decode(self, ids: bytes) -> str:
         """Tokens joined by spaces: what the tokenizer, which has no decoder, gives."""
@@ -120,22 +109,23 @@ def worker_codec(path: str, block: bytes) -> WordCodec:
     return _codecs[path][1]
 
 
-def token_ids(documents: DataFrame, path: str, text: str = "text", lexicon_words: int = LEXICON_WORDS) -> tuple[Column, Column]:
-    """Two columns over `documents`: the text's token ids as little-endian
-    unsigned 32-bit numbers, and the text decoded from such ids.
-
-    NULL and empty texts have no ids and decode to ''. The second column is a
-    function of the first; use it as `decoded(ids)`.
-    """
+def token_ids(
+    documents: DataFrame, path: str, text: str = "text", lexicon_words: int = LEXICON_WORDS, decoded: bool = False
+) -> Column:
+    """A column over `documents` with the fields `ids`, the text's token ids as
+    little-endian unsigned 32-bit numbers, and `decoded`, the text decoded from
+    them (NULL unless asked for). NULL and empty texts have no ids and decode
+    to ''."""
     block = lexicon.build(frequent_words(documents, path, lexicon_words, text))
     sent = documents.sparkSession.sparkContext.broadcast(block)
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(map(worker_codec(path, sent.value).encode, texts)), dtype=object)
-
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series(list(map(worker_codec(path, sent.value).decode, ids)), dtype=object)
+    # One function gives both fields: Spark would run two chained ones on the
+    # text twice.
+    @F.pandas_udf("ids binary, decoded string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        codec = worker_codec(path, sent.value)
+        ids = [codec.encode(t) for t in texts]
+        back = [codec.decode(i) if decoded else None for i in ids]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
 
-    return encode(F.col(text)), decode
+    return encode(F.col(text))

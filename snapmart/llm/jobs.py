@@ -71,10 +71,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and of the text decoded from them."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    ids, decoded = bpe_codec.token_ids(documents, tokenizer_file(WORD_BPE))
-    return documents.select("doc_id", ids.alias("ids")).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded("ids"), 256).alias("decoded_sha256"),
+    coded = bpe_codec.token_ids(documents, tokenizer_file(WORD_BPE), decoded=True)
+    return documents.select("doc_id", coded.alias("out")).select(
+        "doc_id", (F.octet_length("out.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("out.ids", 256).alias("ids_sha256"), F.sha2("out.decoded", 256).alias("decoded_sha256"),
     )
 
 
