@@ -20,27 +20,32 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapmart.llm import lexicon
-from snapmart.llm.token_counts import LETTERS, NUMBERS, SETTLED, WHITE, byte_characters
+from snapmart.llm.token_counts import LETTERS, NUMBERS, WHITE, byte_characters
 
 #: Word pattern of the tokenizer, applied to lower-cased text.
 WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{WHITE}{LETTERS}{NUMBERS}]+")
+#: Characters that `WORDS` and `str.split` treat as the tokenizer does; it takes
+#: texts with any other itself. (`str.split` also splits at U+001C to U+001F.)
+SETTLED = re.compile(r"[\x00-\x1b\x20-\u024f\u2010-\u2027\u20ac\u2122]*")
 #: Most frequent words compiled into the lexicon; more words, more memory.
 LEXICON_WORDS = 1 << 16
-#: Words kept per Python worker, and the longest word worth keeping.
-MAX_KEPT_WORDS = 300_000
+#: Pieces kept per Python worker, and the longest one worth keeping.
+MAX_KEPT_WORDS = 500_000
 MAX_KEPT_LENGTH = 64
 
 
 class WordCodec(dict):
-    """Ids of the words met so far, as little-endian unsigned 32-bit numbers. A
-    missing word is looked up in the lexicon, then merged."""
+    """Ids of the pieces between white space met so far, as little-endian
+    unsigned 32-bit numbers. A missing piece is split into words, which are
+    looked up in the lexicon, then merged."""
 
     def __init__(self, path: str, block: bytes | None = None):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.lexicon = lexicon.Lexicon(block) if block else None
         self.characters = byte_characters()
-        self.names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        vocabulary = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.names = [vocabulary.get(i, "") for i in range(max(vocabulary) + 1)]
         special = self.tokenizer.get_added_tokens_decoder()
         self.special = {t.content: array("I", [i]).tobytes() for i, t in special.items()}
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -51,13 +56,16 @@ class WordCodec(dict):
         mapped = word if plain else "".join([self.characters[b] for b in word.encode()])
         return [t.id for t in self.tokenizer.model.tokenize(mapped)]
 
-    def __missing__(self, word: str) -> bytes:
+    def word_ids(self, word: str) -> list[int]:
         found = self.lexicon.get(word.encode()) if self.lexicon else None
-        ids = array("I", self.merge(word) if found is None else found).tobytes()
-        if len(word) <= MAX_KEPT_LENGTH:
+        return self.merge(word) if found is None else found
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("I", [i for word in WORDS.findall(piece) for i in self.word_ids(word)]).tobytes()
+        if len(piece) <= MAX_KEPT_LENGTH:
             if len(self) >= MAX_KEPT_WORDS:
                 self.clear()
-            self[word] = ids
+            self[piece] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
@@ -69,11 +77,11 @@ class WordCodec(dict):
             return b"".join([self.special[p] if p in self.special else self.encode(p) for p in parts])
         if not SETTLED.fullmatch(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.__getitem__, WORDS.findall(text.lower())))
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
     def decode(self, ids: bytes) -> str:
         """Tokens joined by spaces: what the tokenizer, which has no decoder, gives."""
-        return " ".join([self.names[i] for i in array("I", ids)])
+        return " ".join(map(self.names.__getitem__, array("I", ids)))
 
 
 def frequent_words(documents: DataFrame, path: str, limit: int, text: str = "text") -> dict[bytes, list[int]]:
@@ -82,10 +90,14 @@ def frequent_words(documents: DataFrame, path: str, limit: int, text: str = "tex
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter[str] = Counter()
+            pieces: Counter[str] = Counter()
             for t in batch.column(0).to_pylist():
                 if t:
-                    seen.update(WORDS.findall(t.lower()))
+                    pieces.update(t.lower().split())
+            seen: Counter[str] = Counter()
+            for piece, n in pieces.items():
+                for word in WORDS.findall(piece):
+                    seen[word] += n
             short = [w for w in seen if len(w) <= MAX_KEPT_LENGTH]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(short, pa.string()), pa.array([seen[w] for w in short], pa.int64())], ["word", "n"]
