@@ -71,6 +71,9 @@ def build(words: dict[bytes, list[int]]) -> bytes:
 
 
 ONE_BYTE = [bytes([b]) for b in range(256)]
+#: Length of the beginnings whose states are kept at hand. Most words that the
+#: lexicon lacks are told by theirs, without a walk.
+BEGINNING = 6
 
 
 class Lexicon:
@@ -90,10 +93,28 @@ class Lexicon:
             at += 4 * n
         self.first, self.targets, self.before, self.starts, self.ids = views
         self.labels = at
+        self.beginnings = self._beginnings()
+
+    def _beginnings(self) -> dict[bytes, tuple[int, int]]:
+        """State and word number after each beginning of `BEGINNING` bytes."""
+        reached = {b"": (self.root, 0)}
+        for _ in range(BEGINNING):
+            reached = {
+                begun + ONE_BYTE[self.file[self.labels + edge]]: (self.targets[edge], number + self.before[edge])
+                for begun, (state, number) in reached.items()
+                for edge in range(self.first[state] >> 1, self.first[state + 1] >> 1)
+            }
+        return reached
 
     def get(self, word: bytes) -> list[int] | None:
         """Token ids of a word, or None if the lexicon lacks it."""
         state, number = self.root, 0
+        if len(word) >= BEGINNING:
+            begun = self.beginnings.get(word[:BEGINNING])
+            if begun is None:
+                return None
+            state, number = begun
+            word = word[BEGINNING:]
         for label in word:
             begin, end = self.first[state] >> 1, self.first[state + 1] >> 1
             edge = self.file.find(ONE_BYTE[label], self.labels + begin, self.labels + end) - self.labels
