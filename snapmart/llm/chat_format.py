@@ -39,32 +39,40 @@ def thread_of_turns(conversations: DataFrame) -> DataFrame:
     })
 
 
-def _jumps(messages: DataFrame) -> list[DataFrame]:
-    """Tables of (tree_id, message_id, ancestor, total, steps): the ancestor 1,
-    2, 4, ... replies up (NULL beyond the root), with the score and number of
-    the messages passed, the message itself included."""
-    table = stored(messages.select(
-        "tree_id", "message_id", F.col("parent_id").alias("ancestor"),
-        F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).cast("long").alias("steps"),
-    ), "reply-jumps")
-    tables = [table]
-    while not table.where("ancestor IS NOT NULL").isEmpty():
+def _jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of (tree_id, message_id, ancestor, total, steps) with the ancestor
+    1, 2, 4, ... replies up, and one table of all messages at their roots.
+
+    `total` and `steps` are the score and number of the messages passed, the
+    message itself included. A message whose way up has ended takes no part
+    in later tables, so a few long threads do not make all others costly.
+    """
+    ids = messages.select(F.col("tree_id").alias("t"), F.col("message_id").alias("m"))
+    table = stored(
+        messages.join(ids, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("parent_id") == F.col("m")), "left").select(
+            "tree_id", "message_id", F.col("m").alias("ancestor"),
+            F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).cast("long").alias("steps"),
+        ),
+        "reply-jumps",
+    )
+    tables, ended = [table], table.where("ancestor IS NULL")
+    while not (rising := table.where("ancestor IS NOT NULL")).isEmpty():
         if len(tables) > MAX_DOUBLINGS:
             raise ValueError("replies form a cycle")
-        above = table.select(
+        above = ended.unionByName(rising).select(
             F.col("tree_id").alias("t"), F.col("message_id").alias("m"), F.col("ancestor").alias("a"),
             F.col("total").alias("more"), F.col("steps").alias("further"),
         )
         table = stored(
-            table.join(above, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("ancestor") == F.col("m")), "left").select(
+            rising.join(above, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("ancestor") == F.col("m"))).select(
                 "tree_id", "message_id", F.col("a").alias("ancestor"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"),
+                (F.col("total") + F.col("more")).alias("total"), (F.col("steps") + F.col("further")).alias("steps"),
             ),
             "reply-jumps",
         )
         tables.append(table)
-    return tables
+        ended = ended.unionByName(table.where("ancestor IS NULL"))
+    return tables, ended
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -75,9 +83,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     the longer path, then to the smaller leaf id. `messages` has unique
     (tree_id, message_id); a message whose parent is absent starts a path.
     """
-    tables = _jumps(messages)
+    tables, ended = _jumps(messages)
     parents = tables[0].where("ancestor IS NOT NULL").select(F.col("tree_id").alias("t"), F.col("ancestor").alias("a"))
-    leaves = tables[-1].join(parents, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("message_id") == F.col("a")), "left_anti")
+    leaves = ended.join(parents, F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("message_id") == F.col("a")), "left_anti")
     order = Window.partitionBy("tree_id").orderBy(F.desc("total"), F.desc("steps"), "message_id")
     path = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches).select(
         "tree_id", F.col("message_id").alias("leaf_id"), "message_id", (F.col("steps") - 1).alias("position")
