@@ -79,8 +79,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Conversations formatted with their loss masks, then read back: digests
-    of all turns and of the text under the mask."""
+    """Conversations formatted with their loss masks, stored, then read back:
+    digests of all turns and of the text under the mask."""
 
     @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
     def read_back(formatted: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -95,7 +95,9 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
             ))
         return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    formatted = chat_format.format_conversations(chat_format.thread_of_turns(conversations))
+    formatted = stored(
+        chat_format.format_conversations(chat_format.thread_of_turns(conversations)), "formatted-conversations"
+    )
     return formatted.select(F.col("tree_id").alias("conv_id"), read_back("formatted", "spans").alias("out")).select("conv_id", "out.*")
 
 
