@@ -139,17 +139,32 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _fused_key_and_null_counts(df: DataFrame, key: tuple[str, ...], null_cols: list[str]) -> DataFrame:
-    """One row: repeated `key` tuples and the NULL count of each of `null_cols`,
-    from a single grouped pass (NULL counts are summed over the key groups)."""
+def _key_and_null_tests(df: DataFrame, model: str, key: tuple[str, ...], repeated_test: str) -> DataFrame:
+    """Report rows of a model's key test and of its NULL tests, all from one
+    grouped pass (NULL counts are summed over the key groups).
+
+    A single-column key ignores NULLs; in a combination they group together.
+    """
+    required = [c for m, c in NOT_NULL if m == model]
     groups = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("__n"),
-        *[F.count_if(F.col(c).isNull()).alias(f"__g_{c}") for c in null_cols],
-    )
-    return groups.agg(
-        F.count_if(F.col("__n") > 1).alias("__repeated"),
-        *[F.coalesce(F.sum(f"__g_{c}"), F.lit(0)).alias(f"__null_{c}") for c in null_cols],
+        F.count(F.lit(1)).alias("__n"), *[F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in required]
     )
+    repeated = F.col("__n") > 1
+    if len(key) == 1:
+        repeated = repeated & F.col(key[0]).isNotNull()
+    counts = groups.agg(F.count_if(repeated).alias("__repeated"), *[F.sum(f"__null_{c}").alias(f"__null_{c}") for c in required])
+    tests = [(f"{repeated_test}:{model}.{','.join(key)}", "__repeated", "error")] + [
+        (f"not_null_checks:{model}.{c}", f"__null_{c}", "warn" if (model, c) in WARN_NOT_NULL else "error") for c in required
+    ]
+    # All counts become rows at once, so no row prunes the pass to its own columns.
+    return counts.select(F.inline(F.array(*[
+        F.struct(
+            F.lit(name).alias("test_name"),
+            F.coalesce(F.col(count), F.lit(0)).cast("bigint").alias("failures"),
+            F.lit(severity).alias("severity"),
+        )
+        for name, count, severity in tests
+    ])))
 
 
 def _test_row(name: str, failures: DataFrame, severity: str) -> DataFrame:
@@ -166,35 +181,8 @@ def data_quality_report(models: Models) -> DataFrame:
 
     Every test runs even when others fail; only counts are computed.
     """
-    rows = []
-    combos = dict(UNIQUE_COMBINATIONS)
-    fused = {m: _fused_key_and_null_counts(models[m], combos[m], [c for m2, c in NOT_NULL if m2 == m])
-             for m in combos if any(m2 == m for m2, _ in NOT_NULL)}
-    nulls = _union(
-        [
-            null_counts(models[m], m, [c for m2, c in NOT_NULL if m2 == m], [c for m2, c in WARN_NOT_NULL if m2 == m])
-            for m in dict.fromkeys(m for m, _ in NOT_NULL)
-            if m not in fused
-        ]
-    )
-    for model, col in NOT_NULL:
-        if model in fused:
-            one = fused[model].select(F.col(f"__null_{col}").alias("failures"))
-        else:
-            one = nulls.where((F.col("model") == model) & (F.col("column_name") == col)).select(
-                F.col("null_rows").alias("failures")
-            )
-        severity = "warn" if (model, col) in WARN_NOT_NULL else "error"
-        rows.append(_test_row(f"not_null_checks:{model}.{col}", one, severity))
-    for model, col in UNIQUE_KEYS:
-        n = repeated_values(models[model], model, col).agg(F.count(F.lit(1)).alias("failures"))
-        rows.append(_test_row(f"unique_key_checks:{model}.{col}", n, "error"))
-    for model, cols in UNIQUE_COMBINATIONS:
-        if model in fused:
-            n = fused[model].select(F.col("__repeated").alias("failures"))
-        else:
-            n = repeated_tuples(models[model], model, cols).select(F.col("repeated_tuples").alias("failures"))
-        rows.append(_test_row(f"unique_combination_checks:{model}.{','.join(cols)}", n, "error"))
+    rows = [_key_and_null_tests(models[m], m, cols, "unique_combination_checks") for m, cols in UNIQUE_COMBINATIONS]
+    rows += [_key_and_null_tests(models[m], m, (c,), "unique_key_checks") for m, c in UNIQUE_KEYS]
     n = room_type_accepted_values(models).agg(F.count(F.lit(1)).alias("failures"))
     rows.append(_test_row("room_type_accepted_values:stg_listings.room_type", n, "error"))
     fact = models["fct_calendar_day"]

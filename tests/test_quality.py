@@ -8,6 +8,8 @@ import pytest
 from snapmart import jobs
 from snapmart.operators import quality
 from snapmart.plans import quality_sql as sql
+from snapmart.plans import quality_suite
+from snapmart.plans.models import SnapshotModels
 
 from oracle import assert_same_rows
 
@@ -39,6 +41,16 @@ def test_report_has_27_tests_and_warnings_fire(spark, odd):
     assert {r["severity"] for r in rows.values()} == {"warn", "error"}
 
 
+def test_report_reads_the_calendar_once_for_its_keys_and_nulls(spark, odd):
+    models = SnapshotModels.from_folder(spark, odd)
+    tests = quality_suite._key_and_null_tests(
+        models["stg_calendar"], "stg_calendar", ("listing_id", "calendar_date", "snapshot_date"), "unique"
+    )
+    tests.collect()
+    plan = tests._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert tests.count() == 3 and plan.count("FileScan") == 1
+
+
 def test_checks_catch_seeded_violations(spark):
     d = dt.date
     dim = spark.createDataFrame(
