@@ -60,3 +60,13 @@ CASES = [
 def test_report_matches_sql(spark, request, which, name, job, statement):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, statement)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_ordered_reports_keep_their_order(spark, request, which):
+    folder = request.getfixturevalue(which)
+    # Rows that tie on the sort columns may come in any order.
+    types = [(r.snapshot_date is None, str(r.snapshot_date), -r.row_count) for r in jobs.room_type_frequencies(spark, folder).collect()]
+    assert types and types == sorted(types)
+    loads = [r.last_load_time for r in jobs.load_history_report(spark, folder).collect()]
+    assert loads == sorted(loads, reverse=True)
