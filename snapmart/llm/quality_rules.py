@@ -2,19 +2,20 @@
 
 Every document gets simple counts. Each rule turns them into a score (high is
 bad) and rejects scores above a cutoff. Cutoffs are chosen per stratum (here:
-language) on documents that people have labelled: going from lenient to
-strict, a cutoff stays admissible while an exact binomial test shows that it
-rejects at most `max_false_rejection` of the good documents. The tests are
-corrected for the number of strata and rules, so all guarantees hold together
-with probability `1 - risk` (fixed-sequence testing inside a rule, Bonferroni
-across rules and strata).
+language) on documents that people have labelled. The rules of a stratum are
+tested together: going from lenient to strict, a setting of all cutoffs is
+admissible if an exact binomial test shows that it rejects at most
+`max_false_rejection` of the good documents. The tests are corrected for the
+number of strata, so all guarantees hold together with probability `1 - risk`.
+Even without any false rejection a test takes some 180 to 250 good documents
+(2 %, one to four strata); a stratum with fewer gets no cutoffs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,21 +91,69 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return total
 
 
-def choose_cutoff(good: int, false: list[int], caught: list[int], limit: float, level: float) -> int | None:
-    """Index of the chosen cutoff, or None for no rejection at all.
+def levels_after_failures(risk: float) -> list[float]:
+    """Level of a test after 0, 1, 2, ... failed ones; see `choose_setting`.
 
-    `false` and `caught` count good and bad documents beyond each cutoff,
-    lenient to strict. The first failed test ends the search. Of the
-    admissible cutoffs the most lenient one that catches the most bad
-    documents is taken: a stricter one would only add false rejections.
+    Half the risk is for the tests before any failure, a quarter for those
+    after one, and so on. Each part is shared by all the ways in which so many
+    rules can have failed, each at one of its cutoffs.
     """
-    best = None
-    for i, rejected in enumerate(false):
-        if binomial_tail(rejected, good, limit) > level:
-            break
-        if caught[i] > (caught[best] if best is not None else 0):
-            best = i
-    return best
+    ways = np.ones(1)
+    for _, cutoffs in RULES.values():
+        ways = np.convolve(ways, [1, len(cutoffs)])
+    return [risk / 2 ** (failed + 1) / n for failed, n in enumerate(ways)]
+
+
+def choose_setting(first: np.ndarray, good: np.ndarray, bad: np.ndarray, limit: float, risk: float) -> list[int]:
+    """Index of the chosen cutoff of each rule, -1 for none.
+
+    Each row stands for `good` and `bad` documents that are alike: `first` has
+    the index of the most lenient cutoff of each rule that rejects them.
+
+    The rules are tightened in turn, where that catches more bad documents. A
+    rule whose step fails the test stays as it is and the others go on. The
+    steps depend on the bad documents and on earlier failures only, so one
+    test for each way of failing can go wrong, and `levels_after_failures` adds up to at
+    most `risk`. Loosening a cutoff never adds a false rejection; in the end
+    each is loosened as far as no bad document is lost.
+    """
+    levels, failed = levels_after_failures(risk), set()
+    setting = np.full(len(RULES), -1)
+
+    def rejected(rule: int, cutoff: int) -> np.ndarray:
+        return (first <= np.where(np.arange(len(RULES)) == rule, cutoff, setting)).any(axis=1)
+
+    sizes = [len(cutoffs) for _, cutoffs in RULES.values()]
+    for cutoff in range(max(sizes)):
+        for rule, size in enumerate(sizes):
+            if rule in failed or cutoff >= size:
+                continue
+            out = rejected(rule, cutoff)
+            if bad[out].sum() == bad[rejected(rule, setting[rule])].sum():
+                continue
+            if binomial_tail(int(good[out].sum()), int(good.sum()), limit) > levels[len(failed)]:
+                failed.add(rule)
+            else:
+                setting[rule] = cutoff
+    for rule in reversed(range(len(RULES))):
+        caught = bad[rejected(rule, setting[rule])].sum()
+        setting[rule] = next(c for c in range(-1, setting[rule] + 1) if bad[rejected(rule, c)].sum() == caught)
+    return setting.tolist()
+
+
+def testable(sizes: dict[int, int], limit: float, risk: float) -> tuple[int, float]:
+    """The number of good documents from which strata are tested, and the risk
+    of each. `sizes` has the number of strata by their good documents.
+
+    As many strata as possible are tested; those too small to pass even
+    without a false rejection do not make the tests of the others stricter.
+    """
+    least, share, strata = max(sizes, default=0) + 1, risk, 0
+    for size in sorted(sizes, reverse=True):
+        strata += sizes[size]
+        if binomial_tail(0, size, limit) <= levels_after_failures(risk / strata)[0]:
+            least, share = size, risk / strata
+    return least, share
 
 
 def fit_cutoffs(
@@ -116,25 +165,27 @@ def fit_cutoffs(
     Documents that fail the fixed rules or have no label take no part.
     """
     labelled = counted.where(~base_failed() & F.col(good).isNotNull())
-    sums = [F.count_if(good).alias("good")]
-    for rule, (score, cutoffs) in RULES.items():
-        for kind, which in (("false", F.col(good)), ("caught", ~F.col(good))):
-            sums.append(F.array(*[F.count_if(which & (F.expr(score) > c)) for c in cutoffs]).alias(f"{rule}_{kind}"))
-    table = labelled.groupBy(F.coalesce(stratum, F.lit("")).alias("stratum")).agg(*sums).checkpoint()
-    tests = max(1, table.count()) * len(RULES)
-
-    def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out = {"stratum": frame["stratum"]}
-            for rule, (_, cutoffs) in RULES.items():
-                chosen = [
-                    choose_cutoff(good, list(false), list(caught), max_false_rejection / len(RULES), risk / tests)
-                    for good, false, caught in zip(frame["good"], frame[f"{rule}_false"], frame[f"{rule}_caught"])
-                ]
-                out[rule] = pd.Series([None if i is None else cutoffs[i] for i in chosen], dtype="float64")
-            yield pd.DataFrame(out)
-
-    return table.mapInPandas(choose, "stratum string, " + ", ".join(f"{r} double" for r in RULES))
+    first = [
+        sum((F.expr(score) <= c).cast("int") for c in cutoffs).alias(rule)
+        for rule, (score, cutoffs) in RULES.items()
+    ]
+    table = labelled.groupBy(F.coalesce(stratum, F.lit("")).alias("stratum"), *first).agg(
+        F.count_if(good).alias("good"), F.count_if(~F.col(good)).alias("bad")
+    ).checkpoint()
+    strata = table.groupBy("stratum").agg(F.sum("good").alias("size"))
+    sizes = {r["size"]: r["strata"] for r in strata.groupBy("size").agg(F.count("*").alias("strata")).collect()}
+    least, share = testable(sizes, max_false_rejection, risk)
+
+    def choose(frame: pd.DataFrame) -> pd.DataFrame:
+        setting = [-1] * len(RULES)
+        if frame["good"].sum() >= least:
+            setting = choose_setting(
+                frame[list(RULES)].to_numpy(), frame["good"].to_numpy(), frame["bad"].to_numpy(), max_false_rejection, share
+            )
+        chosen = {rule: [cutoffs[i] if i >= 0 else None] for i, (rule, (_, cutoffs)) in zip(setting, RULES.items())}
+        return pd.DataFrame({"stratum": frame["stratum"].iloc[:1].tolist()} | chosen).astype(dict.fromkeys(RULES, "float64"))
+
+    return table.groupBy("stratum").applyInPandas(choose, "stratum string, " + ", ".join(f"{r} double" for r in RULES))
 
 
 def apply_rules(counted: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
