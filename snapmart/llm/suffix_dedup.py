@@ -7,6 +7,10 @@ other suffixes is induced from these: the suffix that starts one byte earlier
 sorts by that byte, then as its successor does. So the places whose next
 `length` bytes are equal are found one step to the left at a time, without
 sorting or storing more than the anchors' suffixes.
+
+An anchor that very many texts share, each with other bytes around it, would
+bring all their suffixes to one task. The windows of such crowded anchors are
+counted by their hashes instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +25,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from snapmart.llm.common import map_batches
 from snapmart.llm.repeats import (
@@ -32,6 +37,10 @@ from snapmart.llm.repeats import (
 #: Suffixes looked at together. A block only ends where the next suffix can
 #: share no window with it.
 BLOCK = 20_000
+#: Anchors that occur more often than this are crowded.
+CROWD = 2_000
+#: Windows of crowded anchors that are counted together before the shuffle.
+HELD = 100_000
 
 
 class Suffix(NamedTuple):
@@ -118,15 +127,110 @@ def induce(block: list[Suffix], length: int) -> np.ndarray:
     return repeated
 
 
-def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """Ranges (key, start, end) of bytes covered by strings that also start elsewhere."""
+def anchor_hashes(data: bytes, place: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the bytes from each anchor on that lie in all its windows."""
+    digest = xxhash.xxh3_64_intdigest
+    return np.array([digest(data[p:p + length // 2]) for p in place.tolist()], dtype=np.uint64)
+
+
+def crowded_anchors(documents: DataFrame, length: int) -> np.ndarray:
+    """Hashes of the anchors that occur more than CROWD times.
+
+    Only anchors that repeat within a batch are counted, which keeps the
+    shuffle small. So an anchor that is not found occurs at most CROWD times
+    and once in each other batch.
+    """
+
+    def count(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        found = [np.zeros(0, np.uint64)]
+        for text in set(batch.column("text").to_pylist()):
+            data = text.encode()
+            found.append(anchor_hashes(data, text_anchors(data, length)[0], length))
+        anchor, size = np.unique(np.concatenate(found), return_counts=True)
+        return {"anchor": anchor[size > 1].view(np.int64), "size": size[size > 1]}
+
+    counts = map_batches(documents.where("text IS NOT NULL").select("text"), count, "anchor bigint, size bigint")
+    crowded = counts.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > CROWD)
+    return np.array([r["anchor"] for r in crowded.select("anchor").collect()], dtype=np.int64).view(np.uint64)
+
+
+def count_windows(contexts: dict[bytes, list], settled: list[tuple], length: int) -> pa.RecordBatch:
+    """Rows (hash, key, start, end, weight), one for each distinct window of
+    `contexts`, whose values are a key, the first window's place and the
+    number of equal contexts.
+
+    Rows of weight 2 are ranges known to be repeated. Those that need not meet
+    other rows, among them all `settled` ones, have scattered hashes.
+    """
+    windows = [c[i:i + length] for c in contexts for i in range(len(c) - length + 1)]
+    hashes = pa.array(map(xxhash.xxh3_128_digest, windows), pa.binary())
+    name = hashes.dictionary_encode().indices.to_numpy()
+    size = np.array([len(c) - length + 1 for c in contexts], dtype=np.int64)
+    owner = np.repeat(np.arange(len(size)), size)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    keys = [key for key, _, _ in contexts.values()]
+    start = np.array([first for _, first, _ in contexts.values()], dtype=np.int64)[owner] + offset
+    copies = np.bincount(name, np.array([n for *_, n in contexts.values()], dtype=np.int64)[owner])
+
+    repeated = copies[name] > 1
+    begins = repeated & ((offset == 0) | ~np.append(False, repeated[:-1]))
+    ends = repeated & ((offset == size[owner] - 1) | ~np.append(repeated[1:], False))
+    settled = settled + [
+        (keys[o], a, b + length) for o, a, b in zip(owner[begins].tolist(), start[begins].tolist(), start[ends].tolist())
+    ]
+    _, one = np.unique(name, return_index=True)
+    return pa.RecordBatch.from_arrays([
+        pa.concat_arrays([hashes.take(pa.array(one)), pa.array([xxhash.xxh3_128_digest(k, a) for k, a, _ in settled], pa.binary())]),
+        pa.array([keys[o] for o in owner[one].tolist()] + [k for k, _, _ in settled], pa.binary()),
+        pa.array(np.append(start[one], [a for _, a, _ in settled]).astype(np.int32)),
+        pa.array(np.append(start[one] + length, [b for *_, b in settled]).astype(np.int32)),
+        pa.array(np.append(1 + repeated[one], [2] * len(settled)).astype(np.int32)),
+    ], ["hash", "key", "start", "end", "weight"])
+
+
+def crowded_ranges(texts: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
+    """`repeated_ranges` for the windows of crowded anchors, found by 128-bit hashes.
+
+    Up to HELD windows are counted together before the shuffle, and one row
+    speaks for those that are equal, so a common window is no hot key.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts: dict[bytes, list] = {}
+        settled: list[tuple] = []
+        held = 0
+        for batch in batches:
+            for text, key in zip(batch.column("text").to_pylist(), batch.column("key").to_pylist()):
+                data = text.encode()
+                place, first, last = text_anchors(data, length)
+                chosen = np.isin(anchor_hashes(data, place, length), crowded)
+                for f, e in zip(first[chosen].tolist(), last[chosen].tolist()):
+                    same = contexts.setdefault(data[f:e + length], [key, f, 0])
+                    same[2] += 1
+                    if same[2] > 1:
+                        settled.append((key, f, e + length))
+                    held += 1 if same[2] > 1 else e - f + 1
+                    if held >= HELD:
+                        yield count_windows(contexts, settled, length)
+                        contexts, settled, held = {}, [], 0
+        if held:
+            yield count_windows(contexts, settled, length)
+
+    found = texts.mapInArrow(count, "hash binary, key binary, start int, end int, weight int")
+    return found.withColumn("n", F.sum("weight").over(Window.partitionBy("hash"))).where("n > 1").select("key", "start", "end")
+
+
+def repeated_ranges(texts: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
+    """Ranges (key, start, end) of bytes covered by strings that also start
+    elsewhere, but for the windows of `crowded` anchors."""
     certain = length // 2  # bytes from an anchor on that lie in all its windows
 
     def places(text: str) -> tuple[np.ndarray, np.ndarray]:
         data = text.encode()
         place, _, _ = text_anchors(data, length)
-        digest = xxhash.xxh3_64_intdigest
-        return place, np.array([digest(data[p:p + certain]) for p in place.tolist()], dtype=np.uint64)
+        hashes = anchor_hashes(data, place, length)
+        other = ~np.isin(hashes, crowded)
+        return place[other], hashes[other]
 
     def contexts(batch: pa.RecordBatch) -> dict[str, list]:
         rows: list[tuple] = []
@@ -200,6 +304,10 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
     texts have no row. `kept` may cut characters apart, so it is binary.
     """
     texts = distinct_texts(documents)
+    crowded = crowded_anchors(documents, length)
+    ranges = repeated_ranges(texts, length, crowded)
+    if len(crowded):
+        ranges = ranges.union(crowded_ranges(texts, length, crowded))
 
     def finish(batch: pa.RecordBatch) -> dict[str, list]:
         out: dict[str, list] = {"n_bytes": [], "starts": [], "ends": [], "kept": []}
@@ -218,6 +326,6 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
         return out | {"key": batch.column("key")}
 
     return map_batches(
-        with_ranges(texts, repeated_ranges(texts, length)),
+        with_ranges(texts, ranges),
         finish, "key binary, n_bytes bigint, starts array<int>, ends array<int>, kept binary",
     )
