@@ -5,8 +5,9 @@ the left and the right side of that round's split merge into a pair, and the
 pair's name is a hash of its parts. Equal neighbours always fall on one side, so
 the words of a run keep one common name. Names depend on content alone: every
 task gives equal passages the same interior symbols without exchanging a
-dictionary. Symbols shared by several places reveal possible repeats, whose
-windows are then compared word sequence by word sequence.
+dictionary. The symbols only choose an anchor in each window; anchors with the
+same words around them reveal possible repeats, whose windows are then compared
+word sequence by word sequence.
 """
 
 from __future__ import annotations
