@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.common import map_batches, stored
+from snapmart.llm.repeats import covered, runs
 
 #: Bytes of a text that stay: digits, a-z and everything beyond ASCII. A-Z
 #: become a-z, all other bytes become spaces.
@@ -24,8 +25,9 @@ WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
     for b in range(256)
 )
-#: The benchmark is sent to every task; a larger one must be passed in parts.
-MAX_BENCHMARK_BYTES = 256 << 20
+#: Text of the benchmark that is sent to every task at once. A larger benchmark
+#: is dealt into blocks of about this size, each searched in a pass of its own.
+BLOCK_BYTES = 4 << 20
 
 SHARD_SCHEMA = (
     "doc_ids array<bigint>, text_keys array<bigint>, n_words array<int>, starts array<int>, "
@@ -97,7 +99,8 @@ def occurrences(window: tuple[int, ...], postings: dict[int, np.ndarray], slop:
 
 
 def search_shard(shard: dict[str, pa.Array], passages: Passages, slop: int) -> dict[str, list]:
-    """Per document of the shard: words, words inside a match, matched items."""
+    """Per document of the shard: words, words inside a match, matched items,
+    and the ranges of words that the matches cover."""
     counts, starts, positions = (
         shard[name].to_numpy(zero_copy_only=False).astype(np.int64) for name in ("n_words", "starts", "postings")
     )
@@ -117,13 +120,63 @@ def search_shard(shard: dict[str, pa.Array], passages: Passages, slop: int) -> d
             np.add.at(edges, at + len(window), -1)
             for d in np.unique(documents):
                 items[d].update(found)
-    hit = np.append(0, np.cumsum(np.cumsum(edges) > 0))
+    inside_match = np.cumsum(edges) > 0
+    hit = np.append(0, np.cumsum(inside_match))
+    begins, ends = runs(inside_match)
+    cuts = np.searchsorted(begins, starts[1:]) if len(starts) else []
     return {
         "doc_id": shard["doc_ids"].to_pylist(), "text_key": shard["text_keys"].to_pylist(), "n_words": counts,
         "n_hit": hit[starts + counts] - hit[starts], "items": [sorted(x - {""}) for x in items],
+        "begins": [b - s for b, s in zip(np.split(begins, cuts), starts)],
+        "ends": [e - s for e, s in zip(np.split(ends, cuts), starts)],
     }
 
 
+def find_in_blocks(keyed: DataFrame, benchmark: DataFrame, blocks: int, window: int, slop: int) -> DataFrame:
+    """`find_passages` for a benchmark of any size. Each block of items gives
+    the ranges it covers; these are merged before words are counted."""
+    context = keyed.sparkSession.sparkContext
+    items = stored(benchmark.select("item_id", "text").distinct(), "benchmark-items")
+
+    def found_in(block: int) -> DataFrame:
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        sent = context.broadcast(Passages.of([tuple(r) for r in chosen.collect()], window))
+
+        def search(batch: pa.RecordBatch) -> dict[str, list] | None:
+            if not batch.num_rows:
+                return None
+            shard = index_shard(batch, sent.value.terms, window + slop)
+            return search_shard({c: pa.array(v[0]) for c, v in shard.items()}, sent.value, slop)
+
+        found = stored(map_batches(
+            keyed, search,
+            "doc_id bigint, text_key bigint, n_words bigint, items array<string>, begins array<int>, ends array<int>",
+        ), "benchmark-block")
+        sent.destroy()
+        return found
+
+    def merge(batch: pa.RecordBatch) -> dict[str, list]:
+        n_words, begins, ends, names = (batch.column(c).to_pylist() for c in ("n_words", "begins", "ends", "items"))
+        return {
+            "id": batch.column("doc_id"), "key": batch.column("text_key"),
+            "hit": [int(covered(n, b, e).sum()) for n, b, e in zip(n_words, begins, ends)],
+            "found": [sorted(set(x)) for x in names],
+        }
+
+    every = found_in(0)
+    hits = every.where(F.size("begins") > 0)
+    for block in range(1, blocks):
+        hits = hits.union(found_in(block).where(F.size("begins") > 0))
+    # Copies of a document have equal rows; one is enough.
+    merged = map_batches(hits.distinct().groupBy("doc_id", "text_key", "n_words").agg(
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("begins", "ends", "items")]
+    ), merge, "id bigint, key bigint, hit bigint, found array<string>")
+    return every.join(merged, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left").select(
+        "doc_id", "text_key", "n_words", F.coalesce("hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("found", F.array().cast("array<string>")).alias("items"),
+    )
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 0) -> DataFrame:
     """One row per document: n_words, n_hit (words inside an occurrence of any
     benchmark window), items (ids of the items found, sorted as text) and
@@ -135,11 +188,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     once.
     """
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; pass it in parts of {MAX_BENCHMARK_BYTES}")
+    keyed = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    if size > BLOCK_BYTES:
+        return find_in_blocks(keyed, benchmark, -(-size // BLOCK_BYTES), window, slop)
     passages = Passages.of([tuple(r) for r in benchmark.select("item_id", "text").collect()], window)
     sent = documents.sparkSession.sparkContext.broadcast(passages)
-    keyed = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     index = stored(
         map_batches(keyed, lambda batch: index_shard(batch, sent.value.terms, window + slop), SHARD_SCHEMA),
         "positional-index",

@@ -12,7 +12,7 @@ import brute
 import pytest
 from tokenizers import Tokenizer
 
-from snapmart.llm import jobs
+from snapmart.llm import decontamination, jobs
 from snapmart.llm.common import read_table, tokenizer_file
 
 
@@ -57,6 +57,13 @@ def test_benchmark_matches(spark, folder, rows):
     same(jobs.benchmark_matches(spark, folder), brute.passages(rows, benchmark, 13))
 
 
+def test_benchmark_in_blocks(spark, folder, rows, monkeypatch):
+    benchmark = [tuple(r) for r in read_table(spark, folder, "benchmark").select("item_id", "text").collect()]
+    size = sum(len((text or "").encode()) for _, text in benchmark)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", size // 3 + 1)
+    same(jobs.benchmark_matches(spark, folder), brute.passages(rows, benchmark, 13))
+
+
 def test_encoded_documents(spark, folder, rows):
     library = Tokenizer.from_file(tokenizer_file(jobs.WORD_BPE))
     expected = []
