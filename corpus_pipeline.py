@@ -1,7 +1,7 @@
 """A corpus of documents made ready for training, in five stages.
 
 Each stage works on what the one before it kept. All but the last return the
-columns of `documents`; the last returns token ids.
+columns of `documents`; the last returns token ids and the text decoded from them.
 """
 
 from __future__ import annotations
@@ -57,9 +57,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document as little-endian unsigned 32-bit numbers."""
-    coded = bpe_codec.token_ids(docs, tokenizer_file(WORD_BPE))
-    return docs.select("doc_id", coded.alias("out")).select("doc_id", "out.ids").withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """Token ids of every document as little-endian unsigned 32-bit numbers, and the text decoded from them."""
+    coded = bpe_codec.token_ids(docs, tokenizer_file(WORD_BPE), decoded=True)
+    return docs.select("doc_id", coded.alias("out")).select(
+        "doc_id", "out.ids", (F.octet_length("out.ids") / 4).cast("long").alias("n_tokens"), "out.decoded"
+    )
 
 
 STAGES = [

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import struct
 
 import brute
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from snapmart.llm.common import read_table
+from snapmart.llm.common import read_table, tokenizer_file
+from snapmart.llm.jobs import WORD_BPE
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -47,3 +50,6 @@ def test_run(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     encoded = corpus_pipeline.run(spark, folder).collect()
     assert encoded and all(len(r.ids) == 4 * r.n_tokens for r in encoded)
+    library = Tokenizer.from_file(tokenizer_file(WORD_BPE))
+    for r in encoded:
+        assert r.decoded == library.decode(struct.unpack(f"<{r.n_tokens}I", r.ids), skip_special_tokens=False)
