@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.llm import (
-    bpe_codec, chat_format, decontamination, quality_rules, sharding, simhash, substring_dedup, suffix_dedup,
+    bpe_codec, chat_format, decontamination, periodic_runs, quality_rules, sharding, simhash, substring_dedup, suffix_dedup,
     token_counts, url_filter,
 )
 from snapmart.llm.common import read_table, stored, text_key, tokenizer_file
@@ -138,3 +138,21 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest one (first by start, then
+    period, if several are) and digests of all runs and of the collapsed text."""
+    runs = F.arrays_zip("out.starts", "out.lengths", "out.periods")
+    longest = F.array_min(F.transform(runs, lambda r: F.struct(
+        (-r["lengths"]).alias("length"), r["starts"].alias("start"), r["periods"].alias("period"))))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["starts"], r["lengths"], r["periods"]), F.lit("\n")))
+    found = documents.select("doc_id", periodic_runs.periodic_runs("text").alias("out")).select(
+        "doc_id", F.size("out.starts").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("out.collapsed", 256).alias("collapsed_sha256"),
+    )
+    length, period = -F.col("longest.length"), F.col("longest.period")
+    return found.select(
+        "doc_id", "n_runs", F.col("longest.start").alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("1000 * -longest.length DIV longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
