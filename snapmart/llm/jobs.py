@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.llm import (
-    bpe_codec, chat_format, decontamination, periodic_runs, quality_rules, sharding, simhash, substring_dedup, suffix_dedup,
-    token_counts, url_filter,
+    bpe_codec, chat_format, decontamination, periodic_runs, quality_rules, sharding, simhash, spot_signatures,
+    substring_dedup, suffix_dedup, token_counts, url_filter,
 )
 from snapmart.llm.common import read_table, stored, text_key, tokenizer_file
 
@@ -156,3 +156,17 @@ def run_digests(documents: DataFrame) -> DataFrame:
         "doc_id", "n_runs", F.col("longest.start").alias("start"), length.alias("length"), period.alias("period"),
         F.expr("1000 * -longest.length DIV longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
     )
+
+
+def edit_likeness(texts: DataFrame) -> DataFrame:
+    """Fingerprints of each text and of its edited copy, and how much the text is like
+    the copy and like the next document. `texts` has doc_id, text and edited, and
+    the signatures of the text and of the next document."""
+    found = texts.withColumn("edited_signatures", spot_signatures.signatures("edited"))
+    return found.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        spot_signatures.fingerprint("signatures").alias("fingerprint"),
+        spot_signatures.fingerprint("edited_signatures").alias("edited_fingerprint"),
+        spot_signatures.likeness("signatures", "edited_signatures").alias("near_edited"),
+        spot_signatures.likeness("signatures", "next_signatures").alias("near_next"),
+    )
