@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from snapmart.llm import (
     bpe_codec, chat_format, decontamination, periodic_runs, quality_rules, sharding, simhash, spot_signatures,
-    substring_dedup, suffix_dedup, token_counts, url_filter,
+    substring_dedup, suffix_dedup, token_alignment, token_counts, url_filter,
 )
 from snapmart.llm.common import read_table, stored, text_key, tokenizer_file
 
-WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
 #: Hosts and paths to allow or block.
 URL_RULES = [
@@ -170,3 +170,14 @@ def edit_likeness(texts: DataFrame) -> DataFrame:
         spot_signatures.likeness("signatures", "edited_signatures").alias("near_edited"),
         spot_signatures.likeness("signatures", "next_signatures").alias("near_next"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document. Every group of tokens
+    ends with one link, so there are as many groups as links."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    out = token_alignment.alignment(documents, tokenizer_file(BYTE_BPE), tokenizer_file(PIECE_BPE))
+    return documents.select("doc_id", out.alias("out")).select(
+        "doc_id", "out.n_a", "out.n_b", F.col("out.n_links").alias("n_groups"), "out.n_links", "out.n_best", "out.count_sum",
+        F.when(F.col("out.n_a") > 0, F.sha2("out.groups", 256)).otherwise("").alias("groups_sha256"),
+    )
