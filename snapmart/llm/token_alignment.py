@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -38,28 +39,37 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CUT = re.compile(rf"(?<=[^{WHITE}])(?= )")
 #: Spaces at which they may not.
 UNSURE = re.compile(rf"[{WHITE}] ")
-#: Aligned pieces of text kept per Python worker, and the longest one worth keeping.
-MAX_KEPT = 1 << 18
-MAX_KEPT_LENGTH = 64
 #: Texts are aligned together up to about this many characters; a longer text alone.
-CHARACTERS_AT_ONCE = 1 << 20
+CHARACTERS_AT_ONCE = 1 << 22
 #: Count vectors that are summed at once.
 FAN_IN = 16
 
 
-class Piece(NamedTuple):
-    """A space and the text up to the next certain cut, aligned. `links` holds
-    the linked token pairs, A's id in the upper and B's in the lower 32 bits."""
+class AlignedTexts(NamedTuple):
+    """Some texts as numbers of their distinct pieces, and the pieces aligned. A
+    text without tokens has no pieces.
+
+    `links` holds the linked token pairs of all pieces, A's id in the upper and
+    B's in the lower 32 bits, and `owner` the piece of each. `groups` has the
+    token ids of each piece, every group ended by a semicolon.
+    """
+
+    numbers: list[np.ndarray]
+    n_a: np.ndarray
+    n_b: np.ndarray
+    links: np.ndarray
+    owner: np.ndarray
+    groups: list[str]
+
 
-    n_a: int
-    n_b: int
-    groups: str
-    links: list[int]
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids, and how many each list has."""
+    sizes = np.array([len(i) for i in ids], dtype=np.int64)
+    return np.fromiter(chain.from_iterable(ids), np.int64, int(sizes.sum())), sizes
 
 
 class Aligner:
-    """Aligned pieces by their text without the leading space; None where the bytes
-    of the tokens are not those of the text."""
+    """Both tokenizers, with the bytes that each token stands for."""
 
     def __init__(self, a_path: str, b_path: str):
         self.a = Tokenizer.from_file(a_path)
@@ -74,39 +84,52 @@ class Aligner:
             bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in enumerate(self.b.id_to_piece(list(range(self.b.get_piece_size()))))
         ]
+        self.sizes = [np.array([len(x) for x in known], dtype=np.int64) for known in (self.a_bytes, self.b_bytes)]
         self.space = [self.b.piece_to_id("▁")]
-        self.known: dict[str, Piece | None] = {}
-
-    def align(self, text: str, a: list[int], b: list[int]) -> Piece | None:
-        data = f" {text}".encode()
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != data or b"".join(b_parts) != data:
-            return None
-        groups, links = [], []
-        i = j = from_a = from_b = a_end = b_end = 0
-        while i < len(a):
-            a_end += len(a_parts[i])
-            i += 1
-            while b_end < a_end:
-                b_end += len(b_parts[j])
-                j += 1
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                links.append(a[i - 1] << 32 | b[j - 1])
-                from_a, from_b = i, j
-        return Piece(len(a), len(b), ";".join(groups), links)
-
-    def pieces(self, texts: set[str]) -> dict[str, Piece | None]:
-        """The aligned pieces of all these texts."""
-        found = {t: self.known[t] for t in texts if t in self.known}
-        new = [t for t in texts if t not in found]
-        of_a = self.a.encode_batch_fast([f" {t}" for t in new], add_special_tokens=False) if new else []
-        for t, a, b in zip(new, of_a, self.b.encode(new, num_threads=1) if new else []):
-            found[t] = self.align(t, a.ids, b if t else self.space)
-        if len(self.known) + len(new) > MAX_KEPT:
-            self.known = {}
-        self.known.update((t, found[t]) for t in new[:MAX_KEPT] if len(t) <= MAX_KEPT_LENGTH)
-        return found
+        # An id with each sign that may follow it in `groups`.
+        self.written = [f"{i}{sign}" for i in range(max(map(len, self.sizes))) for sign in ",|;"]
+
+    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
+        """Ids of A and of B for each piece, none where the tokens do not spell it
+        byte by byte, and whether they do."""
+        a = [e.ids for e in self.a.encode_batch_fast([f" {p}" for p in pieces], add_special_tokens=False)]
+        b = [ids if p else self.space for p, ids in zip(pieces, self.b.encode(pieces, num_threads=1))]
+        whole = "".join([f" {p}" for p in pieces]).encode()
+        if all(b"".join(map(known.__getitem__, chain.from_iterable(x))) == whole for x, known in ((a, self.a_bytes), (b, self.b_bytes))):
+            return a, b, [True] * len(pieces)
+        spelled = [
+            b"".join(map(self.a_bytes.__getitem__, i)) == b"".join(map(self.b_bytes.__getitem__, j)) == f" {p}".encode()
+            for p, i, j in zip(pieces, a, b)
+        ]
+        a, b = ([ids if good else [] for ids, good in zip(x, spelled)] for x in (a, b))
+        return a, b, spelled
+
+    def align(self, group: list[list[str]]) -> AlignedTexts:
+        """Align texts that are cut into pieces."""
+        pieces = list(set().union(*group))
+        number = {p: n for n, p in enumerate(pieces)}
+        of_a, of_b, spelled = self.encode(pieces) if pieces else ([], [], [])
+        odd = {p for p, good in zip(pieces, spelled) if not good}
+        (a, n_a), (b, n_b) = _flat(of_a), _flat(of_b)
+        a_end, b_end = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        at = np.searchsorted(a_end, b_end)
+        b_last = a_end[at] == b_end
+        a_last = np.zeros(len(a), dtype=bool)
+        a_last[at[b_last]] = True
+        # Ids as they are written: group by group, A's before B's.
+        turn = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
+        signed = np.concatenate([3 * a + a_last, 3 * b + 2 * b_last])[np.argsort(turn, kind="stable")]
+        texts = list(map(self.written.__getitem__, signed.tolist()))
+        cuts = np.append(0, np.cumsum(n_a + n_b)).tolist()
+        return AlignedTexts(
+            [
+                np.fromiter(map(number.__getitem__, cut_text), np.int64, len(cut_text))
+                if not (odd and odd.intersection(cut_text)) else np.empty(0, np.int64)
+                for cut_text in group
+            ],
+            n_a, n_b, a[at[b_last]] << 32 | b[b_last], np.repeat(np.arange(len(pieces)), n_b)[b_last],
+            ["".join(texts[i:j]) for i, j in zip(cuts, cuts[1:])],
+        )
 
 
 @lru_cache(maxsize=1)
@@ -122,48 +145,18 @@ def cut(text: str) -> list[str]:
     return [p[1:] for p in CUT.split(whole)] if UNSURE.search(whole) else text.split(" ")
 
 
-class AlignedTexts(NamedTuple):
-    """Some texts as numbers of their distinct pieces. Texts without tokens
-    have none."""
-
-    pieces: list[Piece]
-    numbers: list[np.ndarray]
-
-
 def aligned(texts: Iterable[str | None], aligner: Aligner) -> Iterator[AlignedTexts]:
     """Align texts, some at a time, in order."""
     group: list[list[str]] = []
     size = 0
-
-    def finish() -> AlignedTexts:
-        found = aligner.pieces(set().union(*group))
-        number = {t: n for n, t in enumerate(found)}
-        odd = {t for t, piece in found.items() if piece is None}
-        none = Piece(0, 0, "", [])
-        return AlignedTexts(
-            [piece or none for piece in found.values()],
-            [
-                np.fromiter(map(number.__getitem__, cuts), np.int64, len(cuts))
-                if not (odd and odd.intersection(cuts)) else np.empty(0, np.int64)
-                for cuts in group
-            ],
-        )
-
     for text in texts:
         group.append(cut(text) if text else [])
         size += len(text or "")
         if size >= CHARACTERS_AT_ONCE:
-            yield finish()
+            yield aligner.align(group)
             group, size = [], 0
     if group:
-        yield finish()
-
-
-def _flat_links(pieces: list[Piece]) -> tuple[np.ndarray, np.ndarray]:
-    """All links of the pieces, and the number of the piece that each belongs to."""
-    n = np.array([len(p.links) for p in pieces], dtype=np.int64)
-    links = np.fromiter((link for p in pieces for link in p.links), np.int64, int(n.sum()))
-    return links, np.repeat(np.arange(len(pieces)), n)
+        yield aligner.align(group)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +168,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def linked_pairs(documents: DataFrame, a_path: str, b_path: str, text: str = "text") -> DataFrame:
-    """Linked pairs (`pair`, as in `Piece.links`) and how often they occur (`n`);
+    """Linked pairs (`pair`, as in `AlignedTexts.links`) and how often they occur (`n`);
     a pair has one row for each batch of texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +176,8 @@ def linked_pairs(documents: DataFrame, a_path: str, b_path: str, text: str = "te
         for batch in batches:
             pairs, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for part in aligned(batch.column(0).to_pylist(), aligner):
-                seen = np.bincount(np.concatenate(part.numbers), minlength=len(part.pieces))
-                links, owner = _flat_links(part.pieces)
-                found, n = _summed(links, seen[owner])
+                seen = np.bincount(np.concatenate(part.numbers), minlength=len(part.n_a))
+                found, n = _summed(part.links, seen[part.owner])
                 pairs.append(found[n > 0])
                 counts.append(n[n > 0])
             found, n = _summed(np.concatenate(pairs), np.concatenate(counts))
@@ -240,17 +232,13 @@ def alignment(documents: DataFrame, a_path: str, b_path: str, text: str = "text"
         numbers, counts, best = sent.value
         sums, groups = [np.empty((0, 5), dtype=np.int64)], []
         for part in aligned(texts.to_pylist(), worker_aligner(a_path, b_path)):
-            links, owner = _flat_links(part.pieces)
-            count = counts[numbers.number(links)]
-            of_piece = np.zeros((len(part.pieces) + 1, 5), dtype=np.int64)
-            of_piece[:-1, 0] = [p.n_a for p in part.pieces]
-            of_piece[:-1, 1] = [p.n_b for p in part.pieces]
-            np.add.at(of_piece[:, 2], owner, 1)
-            np.add.at(of_piece[:, 3], owner, count == best[links & 0xFFFFFFFF])
-            np.add.at(of_piece[:, 4], owner, count)
+            count = counts[numbers.number(part.links)]
+            of_piece = np.stack([part.n_a, part.n_b, *np.zeros((3, len(part.n_a)), dtype=np.int64)], axis=1)
+            np.add.at(of_piece[:, 2], part.owner, 1)
+            np.add.at(of_piece[:, 3], part.owner, count == best[part.links & 0xFFFFFFFF])
+            np.add.at(of_piece[:, 4], part.owner, count)
             sums.append(np.array([of_piece[n].sum(axis=0) for n in part.numbers]))
-            names = [p.groups for p in part.pieces]
-            groups += [";".join(map(names.__getitem__, n.tolist())) for n in part.numbers]
+            groups += ["".join(map(part.groups.__getitem__, n.tolist()))[:-1] for n in part.numbers]
         total = np.concatenate(sums)
         return pa.StructArray.from_arrays(
             [*(pa.array(total[:, k]) for k in range(3)), pa.array(groups, pa.string()), *(pa.array(total[:, k]) for k in (3, 4))],
