@@ -111,16 +111,6 @@ def frequent_words(documents: DataFrame, path: str, limit: int, text: str = "tex
     return {r.word.encode(): codec.merge(r.word) for r in top.select("word").toLocalIterator()}
 
 
-_codecs: dict[str, tuple[bytes, WordCodec]] = {}
-
-
-def worker_codec(path: str, block: bytes) -> WordCodec:
-    """The codec of this Python worker; made anew for another lexicon."""
-    if path not in _codecs or _codecs[path][0] != block:
-        _codecs[path] = block, WordCodec(path, block)
-    return _codecs[path][1]
-
-
 def token_ids(
     documents: DataFrame, path: str, text: str = "text", lexicon_words: int = LEXICON_WORDS, decoded: bool = False
 ) -> Column:
@@ -132,12 +122,13 @@ def token_ids(
     sent = documents.sparkSession.sparkContext.broadcast(block)
 
     # One function gives both fields: Spark would run two chained ones on the
-    # text twice.
+    # text twice. The codec and all it keeps go when the task ends.
     @F.pandas_udf("ids binary, decoded string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        codec = worker_codec(path, sent.value)
-        ids = [codec.encode(t) for t in texts]
-        back = [codec.decode(i) if decoded else None for i in ids]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
+    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = WordCodec(path, sent.value)
+        for texts in parts:
+            ids = [codec.encode(t) for t in texts]
+            back = [codec.decode(i) if decoded else None for i in ids]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
 
     return encode(F.col(text))

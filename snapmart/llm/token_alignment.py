@@ -16,6 +16,7 @@ the counts can be sent to every task.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -134,7 +135,8 @@ class Aligner:
 
 @lru_cache(maxsize=1)
 def worker_aligner(a_path: str, b_path: str) -> Aligner:
-    """The aligner of this Python worker."""
+    """The aligner of this Python worker, which has one core: no threads of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Aligner(a_path, b_path)
 
 

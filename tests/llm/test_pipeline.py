@@ -7,6 +7,7 @@ import struct
 
 import brute
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -14,10 +15,15 @@ from snapmart.llm.common import read_table, tokenizer_file
 from snapmart.llm.jobs import WORD_BPE
 
 
+#: Names that the stages use for their own columns.
+EXTRA = ["row", "kept", "base_failed", "n_words", "counts", "key", "own_key", "first_id", "n_removed", "id", "text_key", "_id", "_text"]
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_stages(spark, name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
     docs = read_table(spark, folder, "documents")
+    docs = docs.select("*", *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in EXTRA])
     columns = docs.columns
     benchmark = [tuple(r) for r in read_table(spark, folder, "benchmark").select("item_id", "text").collect()]
 
@@ -42,6 +48,7 @@ def test_stages(spark, name):
 
     clean = corpus_pipeline.drop_benchmark_passages(spark, cut, folder)
     assert clean.columns == columns
+    assert all(r[name] == f"{name}{r.doc_id}" for r in clean.collect() for name in EXTRA)
     bad = {p[0] for p in brute.passages([(r.doc_id, r.text) for r in got], benchmark, 13) if p[-1]}
     assert sorted(r.doc_id for r in clean.collect()) == sorted(r.doc_id for r in got if r.doc_id not in bad)
 
