@@ -6,7 +6,7 @@ columns of `documents`; the last returns token ids and the text decoded from the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.llm import bpe_codec, decontamination, quality_rules, simhash, substring_dedup
@@ -14,11 +14,20 @@ from snapmart.llm.common import read_table, stored, text_key, tokenizer_file
 from snapmart.llm.jobs import WORD_BPE, quality_cutoffs, text_scores
 
 
+def beside(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Working columns beside each document, which is packed into the column `row`:
+    whatever columns the documents have, none clashes."""
+    return docs.select(F.struct("*").alias("row"), *columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    cutoffs = quality_cutoffs(text_scores(docs), read_table(spark, folder, "labels"))
-    counted = docs.withColumn("_counts", quality_rules.count_text("text")).select("*", "_counts.*").drop("_counts")
-    return quality_rules.apply_rules(counted, cutoffs, "lang").where("kept").select(docs.columns)
+    """Drop the documents that the quality rules reject. The cutoffs are fitted on
+    the labelled ones."""
+    labels = read_table(spark, folder, "labels")
+    labelled = docs.select("doc_id", "lang", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
+    cutoffs = quality_cutoffs(text_scores(labelled), labels)
+    counted = beside(docs, "lang", quality_rules.count_text("text").alias("counts")).select("row", "lang", "counts.*")
+    return quality_rules.apply_rules(counted, cutoffs, "lang").where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,11 +36,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     groups = simhash.near_duplicates(docs)
     chosen = groups.groupBy("group_key").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")).alias("first")
-    ).select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
-    kept = docs.withColumn("_text", F.xxhash64("text")).join(
-        chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key"))
+    ).select(F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"))
+    kept = beside(docs, "doc_id", F.xxhash64("text").alias("text_key")).join(
+        chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     )
-    return kept.dropDuplicates(["_id", "_key"]).select(docs.columns)
+    return kept.dropDuplicates(["id", "key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,21 +48,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     texts = substring_dedup.remove_repeats(docs, keep_layout=True).select(
         "key", "first_id", "n_words", "n_removed", F.when(F.col("n_removed") > 0, F.col("kept")).alias("kept")
     )
-    joined = docs.withColumn("_key", text_key("text")).join(texts, F.col("_key") == F.col("key"), "left")
+    joined = beside(docs, "doc_id", text_key("text").alias("own_key")).join(texts, F.col("own_key") == F.col("key"), "left")
     gone = substring_dedup.later_document() | ((F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words")))
-    return joined.where(~F.coalesce(gone, F.lit(False))).withColumns({
-        "text": F.coalesce("kept", "text"),
-        "n_chars": F.coalesce(F.length("kept").cast("long"), "n_chars"),
-    }).select(docs.columns)
+    row = F.col("row").withField("text", F.coalesce("kept", "row.text")).withField(
+        "n_chars", F.coalesce(F.length("kept").cast("long"), "row.n_chars")
+    )
+    return joined.where(~F.coalesce(gone, F.lit(False))).select(row.alias("row")).select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold too much benchmark text."""
     found = decontamination.find_passages(docs, read_table(spark, folder, "benchmark"))
     dropped = decontamination.contaminated(found).where("contaminated").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")
+        F.col("doc_id").alias("id"), F.col("text_key").alias("key")
     )
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    return beside(docs, "doc_id", F.xxhash64("text").alias("text_key")).join(dropped, same, "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
