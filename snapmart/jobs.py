@@ -11,11 +11,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmart.plans import audit, build, calendar, incremental, listings, marts, occupancy, quality_suite, reviews
+from snapmart.plans import (
+    audit, build, calendar, drift, incremental, listings, marts, occupancy, pricing, quality_suite, reviews,
+)
 from snapmart.plans.models import SnapshotModels
 from snapmart.session import new_work_folder
 from snapmart.sources import raw_store, storage
-from snapmart.sources.raw import RawTables
+from snapmart.sources.raw import CALENDAR, LISTINGS, REVIEWS, RawTables
 
 
 def _models(spark: SparkSession, folder: str) -> SnapshotModels:
@@ -73,6 +75,8 @@ def pricing_gap(spark: SparkSession, folder: str) -> DataFrame:
 # Reports that grade data against a clock use this fixed time when run as
 # scheduled jobs from a folder, so their results are reproducible.
 REPORT_AS_OF = dt.datetime(2026, 10, 1, 0, 0, 0)
+# The load history covers the fourteen days before the newest snapshot's loads were done.
+LOAD_HISTORY_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -289,7 +293,7 @@ def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_history_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load attempts of the fourteen days before the report time."""
-    return audit.load_history_report(_raw(spark, folder).copy_history, REPORT_AS_OF)
+    return audit.load_history_report(_raw(spark, folder).copy_history, LOAD_HISTORY_AS_OF)
 
 
 def ingest_backlog_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,3 +438,36 @@ def host_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def calendar_price_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar days and listings with a price, per snapshot."""
     return calendar.calendar_price_coverage(_models(spark, folder).calendar_days)
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day that the calendar spans, with its weekday, month and quarter."""
+    return calendar.dim_date(_raw(spark, folder).calendar)
+
+
+def nearest_comparable_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest listings of the same room type and size, with their prices."""
+    return pricing.nearest_comparable_listings(_raw(spark, folder).listings)
+
+
+def amenity_price_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Median prices with and without each amenity, per room type."""
+    return pricing.amenity_price_premium(_raw(spark, folder).listings)
+
+
+def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast prices of the newest snapshot's listings, learned from earlier ones."""
+    return pricing.price_forecast(_models(spark, folder).listing_per_snapshot)
+
+
+def occupancy_estimate_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stated against modelled booked nights of the past year, per listing and snapshot."""
+    models = _models(spark, folder)
+    return occupancy.occupancy_estimate_reconciliation(models.raw_listings, models.est_occupancy)
+
+
+def raw_column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every raw column per snapshot; columns that appear or vanish are flagged."""
+    raw = _raw(spark, folder)
+    listing, days, review = (drift.column_profile(raw.table(t), t) for t in (LISTINGS, CALENDAR, REVIEWS))
+    return listing.unionByName(days).unionByName(review)

@@ -160,15 +160,15 @@ FROM cur c FULL OUTER JOIN (SELECT * FROM cur WHERE pos < (SELECT max(pos) FROM
 
 LISTING_LIFECYCLE_SQL = with_ctes(
     """SELECT listing_id, first_seen, last_seen, snapshots_present,
-       CAST(lp.pos - fp.pos + 1 - snapshots_present AS BIGINT) AS snapshots_missed,
-       last_seen = (SELECT max(snapshot_date) FROM snaps) AS is_active
+       COALESCE(CAST(lp.pos - fp.pos + 1 - snapshots_present AS BIGINT), 0) AS snapshots_missed,
+       COALESCE(last_seen = (SELECT max(snapshot_date) FROM snaps), false) AS is_active
 FROM (
   SELECT listing_id, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
          CAST(count(DISTINCT snapshot_date) AS BIGINT) AS snapshots_present
-  FROM stg_listings WHERE snapshot_date IS NOT NULL GROUP BY listing_id
+  FROM stg_listings GROUP BY listing_id
 ) x
-JOIN snaps fp ON fp.snapshot_date = x.first_seen
-JOIN snaps lp ON lp.snapshot_date = x.last_seen""",
+LEFT JOIN snaps fp ON fp.snapshot_date = x.first_seen
+LEFT JOIN snaps lp ON lp.snapshot_date = x.last_seen""",
     ["listings_lineage", "stg_listings"],
     {
         "snaps": """SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS pos
@@ -493,9 +493,9 @@ WHERE l.entity IS NOT NULL AND l.snapshot_date IS NOT NULL AND ends_with(l.file_
 # Fixed report time of the scheduled audit jobs (see `snapmart.jobs.REPORT_AS_OF`).
 REPORT_AS_OF_SQL = "TIMESTAMP '2026-10-01 00:00:00'"
 
-LOAD_HISTORY_REPORT_SQL = f"""
+LOAD_HISTORY_REPORT_SQL = """
 SELECT file_name, table_name, status, row_count, row_parsed, first_error_message, last_load_time
-FROM copy_history WHERE last_load_time >= {REPORT_AS_OF_SQL} - INTERVAL 14 DAY
+FROM copy_history WHERE last_load_time >= TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 14 DAY
 ORDER BY last_load_time DESC"""
 
 SOURCE_FRESHNESS_SQL = f"""

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions import date_attributes, snapshot_date_from_path
+from snapmart.functions import date_attributes, parse_date, snapshot_date_from_path
 from snapmart.operators.history import UNKNOWN_KEY
 from snapmart.operators.snapshots import previous_of, snapshot_dates
 
@@ -166,3 +166,11 @@ def calendar_price_coverage(calendar_days: DataFrame) -> DataFrame:
         (F.col("priced_days") / F.col("days")).alias("priced_share"),
         "listings", "priced_listings",
     )
+
+
+def dim_date(raw_calendar: DataFrame) -> DataFrame:
+    """One row per day from the first to the last date of the calendar, days
+    without any row included; an empty calendar gives none."""
+    span = raw_calendar.select(parse_date("date").alias("day")).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    spine = span.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("date_day"))
+    return spine.select("date_day", *[v.alias(k) for k, v in date_attributes("date_day").items()])

@@ -70,8 +70,9 @@ def listing_snapshot_diff(listing_per_snapshot: DataFrame) -> DataFrame:
 
 
 def listing_lifecycle(stg_listings: DataFrame) -> DataFrame:
-    """Per listing: first and last snapshot, snapshots present and missed, activity."""
-    rows = stg_listings.where(F.col("snapshot_date").isNotNull()).select("listing_id", "snapshot_date")
+    """Per listing: first and last snapshot, snapshots present and missed, activity.
+    A listing that only occurs in files without a date has neither and is not active."""
+    rows = stg_listings.select("listing_id", "snapshot_date")
     dates = snapshot_dates(rows)
     per = rows.groupBy("listing_id").agg(
         F.min("snapshot_date").alias("first_seen"),
@@ -82,8 +83,8 @@ def listing_lifecycle(stg_listings: DataFrame) -> DataFrame:
     latest = dates[-1] if dates else None
     return per.select(
         "listing_id", "first_seen", "last_seen", "snapshots_present",
-        (span - F.col("snapshots_present")).cast("bigint").alias("snapshots_missed"),
-        (F.col("last_seen") == F.lit(latest)).alias("is_active"),
+        F.coalesce((span - F.col("snapshots_present")).cast("bigint"), F.lit(0)).alias("snapshots_missed"),
+        F.coalesce(F.col("last_seen") == F.lit(latest), F.lit(False)).alias("is_active"),
     )
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapmart.functions import lenient_integer, strict_integer
+from snapmart.operators.dedup import first_per_key
 from snapmart.operators.history import current_versions
 from snapmart.operators.ranking import top_k_with_ties
 from snapmart.plans.marts import (
@@ -16,6 +19,7 @@ from snapmart.plans.marts import (
     monthly_review_counts,
     occupancy_estimates,
 )
+from snapmart.plans.staging import LINEAGE, row_order, snapshot_of
 
 MIDDLE_RATE = 0.50
 
@@ -92,3 +96,34 @@ def est_occupancy_price_fallback(
         "listing_id", "month_start", "review_rate", "reviews_in_month", "avg_min_nights", "days_in_month",
         "est_occupancy", "price_used", "price_source", revenue.alias("est_revenue"),
     )
+
+
+def occupancy_estimate_reconciliation(
+    raw_listings: DataFrame, est: DataFrame, rates: Sequence[float] = REVIEW_RATES
+) -> DataFrame:
+    """Per listing, snapshot and review rate: the booked nights that the snapshot
+    states for the past year, and those that the model gives for the twelve whole
+    months before the snapshot's month.
+
+    Listings and modelled months are sorted together by month, so one sliding
+    frame of twelve months adds the nights up without a join.
+    """
+    rows = raw_listings.select(
+        strict_integer("id").alias("listing_id"), snapshot_of(raw_listings).alias("snapshot_date"),
+        lenient_integer("estimated_occupancy_l365d").alias("stated_nights"), *LINEAGE,
+    )
+    rows = first_per_key(rows, ("listing_id", "snapshot_date"), row_order()).drop(*LINEAGE)
+    stated = rows.select("*", F.explode(F.array(*[F.lit(float(r)) for r in rates])).alias("review_rate"), F.lit(True).alias("asked"))
+    modelled = est.select(
+        "listing_id", "review_rate", F.col("month_start").alias("snapshot_date"),
+        (F.col("est_occupancy") * F.col("days_in_month")).alias("nights"),
+    )
+    both = stated.unionByName(modelled, allowMissingColumns=True).withColumn(
+        "month", F.year("snapshot_date") * 12 + F.month("snapshot_date")
+    )
+    past_year = Window.partitionBy("listing_id", "review_rate").orderBy("month").rangeBetween(-12, -1)
+    summed = both.withColumn("modelled_nights", F.coalesce(F.sum("nights").over(past_year), F.lit(0.0))).where("asked")
+    return summed.select(
+        "listing_id", "snapshot_date", "review_rate", "stated_nights", "modelled_nights",
+        F.round(F.col("modelled_nights") - F.col("stated_nights"), 2).alias("difference"),
+    )

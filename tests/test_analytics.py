@@ -4,7 +4,7 @@ import pytest
 
 from snapmart import jobs
 from snapmart.plans import analytics_sql as sql
-from snapmart.plans import models_sql
+from snapmart.plans import models_sql, pricing_sql
 
 from oracle import assert_same_rows
 
@@ -51,6 +51,11 @@ CASES = [
     ("load_history_report", jobs.load_history_report, sql.LOAD_HISTORY_REPORT_SQL),
     ("source_freshness", jobs.source_freshness, sql.SOURCE_FRESHNESS_SQL),
     ("host_attribute_conflicts", jobs.host_attribute_conflicts, sql.HOST_ATTRIBUTE_CONFLICTS_SQL),
+    ("dim_date", jobs.dim_date, pricing_sql.DIM_DATE_SQL),
+    ("nearest_comparable_listings", jobs.nearest_comparable_listings, pricing_sql.NEAREST_COMPARABLE_LISTINGS_SQL),
+    ("amenity_price_premium", jobs.amenity_price_premium, pricing_sql.AMENITY_PRICE_PREMIUM_SQL),
+    ("occupancy_estimate_reconciliation", jobs.occupancy_estimate_reconciliation, pricing_sql.OCCUPANCY_ESTIMATE_RECONCILIATION_SQL),
+    ("raw_column_drift", jobs.raw_column_drift, pricing_sql.RAW_COLUMN_DRIFT_SQL),
     ("calendar_price_coverage", jobs.calendar_price_coverage, sql.CALENDAR_PRICE_COVERAGE_SQL),
 ]
 
