@@ -29,9 +29,11 @@ WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{WHITE}
 SETTLED = re.compile(r"[\x00-\x1b\x20-\u024f\u2010-\u2027\u20ac\u2122]*")
 #: Most frequent words compiled into the lexicon; more words, more memory.
 LEXICON_WORDS = 1 << 16
-#: Pieces kept per Python worker, and the longest one worth keeping.
-MAX_KEPT_WORDS = 500_000
+#: Pieces kept per task, and the longest one worth keeping.
+MAX_KEPT_WORDS = 250_000
 MAX_KEPT_LENGTH = 64
+#: Texts whose words or ids are held at once.
+TEXTS_AT_ONCE = 1000
 
 
 class WordCodec(dict):
@@ -89,9 +91,10 @@ def frequent_words(documents: DataFrame, path: str, limit: int, text: str = "tex
     counted per partition before they are shuffled."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (b.slice(i, 4 * TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, 4 * TEXTS_AT_ONCE))
+        for part in parts:
             pieces: Counter[str] = Counter()
-            for t in batch.column(0).to_pylist():
+            for t in part.column(0).to_pylist():
                 if t:
                     pieces.update(t.lower().split())
             seen: Counter[str] = Counter()
@@ -126,7 +129,7 @@ def token_ids(
     @F.pandas_udf("ids binary, decoded string")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = WordCodec(path, sent.value)
-        for texts in parts:
+        for texts in (p[i:i + TEXTS_AT_ONCE] for p in parts for i in range(0, len(p), TEXTS_AT_ONCE)):
             ids = [codec.encode(t) for t in texts]
             back = [codec.decode(i) if decoded else None for i in ids]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
