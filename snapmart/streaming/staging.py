@@ -7,12 +7,12 @@ expressions and work unchanged on streams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapmart.functions import month_start, parse_date, strict_integer
-from snapmart.plans.staging import STG_CALENDAR_COLUMNS, stg_calendar
+from snapmart.functions import month_start
+from snapmart.plans.staging import LINEAGE, STG_CALENDAR_COLUMNS, reviews_with_lineage, stg_calendar
 from snapmart.sources import storage
 
 
@@ -44,45 +44,47 @@ def review_month_counts_stream(raw_reviews: DataFrame, sink_path: str, checkpoin
     """Running count of distinct reviews per listing and month as review rows
     stream in.
 
-    Each review id is kept once, from the first delivery holding it
-    (streaming de-duplication keeps the seen ids in the state store, which
-    survives restarts through the checkpoint); the counts are a streaming
-    aggregation in update mode. Each micro-batch carries only the groups it
-    changed, with their full current counts, and they are merged into the
-    published table by rewriting just the touched month partitions. After any
-    delivery the table equals the batch computation over the rows delivered
-    so far.
+    Each review counts in the month of its earliest sighting so far. The table at
+    `sink_path` is the state: it has a row for each review whose earliest sighting
+    changed in a delivery, so an older snapshot that arrives late moves a count to
+    another month. After any delivery the counts equal the batch computation over
+    the rows delivered so far.
     """
-    sightings = raw_reviews.select(
-        strict_integer("id").alias("review_id"),
-        strict_integer("listing_id").alias("listing_id"),
-        month_start(parse_date("date")).alias("month_start"),
-    )
-    first = sightings.dropDuplicates(["review_id"])
-    counts = first.groupBy("listing_id", "month_start").agg(F.count(F.lit(1)).alias("review_count"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_counts(batch, sink_path)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        record_first_sightings(batch, batch_id, sink_path)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = raw_reviews.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def merge_counts(updated: DataFrame, sink_path: str) -> None:
-    """Replace the counts of the updated (listing, month) groups in the table at
-    `sink_path` (partitioned by month), keeping every other group."""
-    spark = updated.sparkSession
-    touched = updated.select("month_start").distinct()
-    if storage.table_exists(spark, sink_path):
-        existing = spark.read.parquet(sink_path).join(F.broadcast(touched), ["month_start"], "left_semi")
-        kept = existing.join(updated.select("listing_id", "month_start"), ["listing_id", "month_start"], "left_anti")
-        merged = kept.unionByName(updated.select(*kept.columns))
-    else:
-        merged = updated
-    storage.overwrite_partitions(merged.select("listing_id", "review_count", "month_start"), sink_path, ["month_start"])
+def record_first_sightings(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write the reviews whose earliest sighting lies in this batch, with the one
+    known `before`. The batch has a partition of its own and is compared with
+    earlier batches only, so a batch that runs again replaces its own rows."""
+    order = F.struct(F.coalesce("snapshot_date", F.lit("9999-12-31").cast("date")).alias("snapshot_date"), *LINEAGE)
+    sighting = F.struct(order.alias("at"), "listing_id", month_start("review_date").alias("month_start"))
+    first = reviews_with_lineage(batch).groupBy("review_id").agg(F.min(sighting).alias("now"))
+    known = _sightings(batch.sparkSession, path).where(F.col("batch") < batch_id).groupBy("review_id").agg(F.min("now").alias("before"))
+    changed = first.join(known, "review_id", "left").where("before IS NULL OR now.at < before.at")
+    changed.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_review_month_counts(spark, sink_path: str) -> DataFrame:
-    """The published running counts in report column order."""
-    return spark.read.parquet(sink_path).select("listing_id", "month_start", "review_count")
+def _sightings(spark: SparkSession, path: str) -> DataFrame:
+    sighting = (
+        "struct<at: struct<snapshot_date: date, _source_file: string, _file_row: bigint, _loaded_at: timestamp_ntz>, "
+        "listing_id: bigint, month_start: date>"
+    )
+    schema = spark.createDataFrame([], f"review_id bigint, now {sighting}, before {sighting}, batch int").schema
+    return storage.read_or_empty(spark, path, schema)
+
+
+def read_review_month_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The current counts: a changed sighting adds a review to its new month and
+    takes it from the one before."""
+    moves = F.array(F.struct("now.listing_id", "now.month_start", F.lit(1).alias("n")), F.when(
+        F.col("before").isNotNull(), F.struct("before.listing_id", "before.month_start", F.lit(-1).alias("n"))
+    ))
+    counted = _sightings(spark, sink_path).select(F.explode(moves).alias("move")).where("move IS NOT NULL").select("move.*")
+    return counted.groupBy("listing_id", "month_start").agg(F.sum("n").alias("review_count")).where("review_count > 0")

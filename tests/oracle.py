@@ -10,7 +10,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("listing_scrapes", "calendar_scrapes", "review_scrapes", "landing_files", "copy_history")
+TABLES = ("listing_scrapes", "calendar_scrapes", "review_scrapes", "landing_files", "copy_history", "landed_listings", "landed_calendar")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

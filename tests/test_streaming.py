@@ -25,6 +25,9 @@ DELIVERIES = [
      ("2", "12", "2025-05-01", None, "C", None, "reviews/dt=2025-06-15/r.csv.gz", 2)],
     [("2", "13", "2025-05-20", "9", "D", "z", "reviews/dt=2025-09-22/r.csv.gz", 1),
      ("2", "12", "2025-05-01", None, "C", None, "reviews/dt=2025-09-22/r.csv.gz", 2)],
+    # An older snapshot arrives late and dates two reviews differently.
+    [("2", "12", "2025-03-30", None, "C", None, "reviews/dt=2025-04-01/r.csv.gz", 1),
+     ("3", "13", "2025-05-20", "9", "D", "z", "reviews/dt=2025-04-01/r.csv.gz", 2)],
 ]
 
 
