@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +42,7 @@ CUT = re.compile(rf"(?<=[^{WHITE}])(?= )")
 #: Spaces at which they may not.
 UNSURE = re.compile(rf"[{WHITE}] ")
 #: Texts are aligned together up to about this many characters; a longer text alone.
-CHARACTERS_AT_ONCE = 1 << 22
+CHARACTERS_AT_ONCE = 1 << 24
 #: Count vectors that are summed at once.
 FAN_IN = 16
 
@@ -105,32 +106,27 @@ class Aligner:
         a, b = ([ids if good else [] for ids, good in zip(x, spelled)] for x in (a, b))
         return a, b, spelled
 
-    def align(self, group: list[list[str]]) -> AlignedTexts:
-        """Align texts that are cut into pieces."""
-        pieces = list(set().union(*group))
-        number = {p: n for n, p in enumerate(pieces)}
+    def align(self, pieces: list[str], numbers: list[np.ndarray], write: bool) -> AlignedTexts:
+        """Align texts, given as numbers of their `pieces`. `groups` stays empty without `write`."""
         of_a, of_b, spelled = self.encode(pieces) if pieces else ([], [], [])
-        odd = {p for p, good in zip(pieces, spelled) if not good}
+        if not all(spelled):
+            odd = ~np.array(spelled)
+            numbers = [n[:0] if odd[n].any() else n for n in numbers]
         (a, n_a), (b, n_b) = _flat(of_a), _flat(of_b)
         a_end, b_end = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         at = np.searchsorted(a_end, b_end)
         b_last = a_end[at] == b_end
         a_last = np.zeros(len(a), dtype=bool)
         a_last[at[b_last]] = True
+        links, owner = a[at[b_last]] << 32 | b[b_last], np.repeat(np.arange(len(pieces)), n_b)[b_last]
+        if not write:
+            return AlignedTexts(numbers, n_a, n_b, links, owner, [])
         # Ids as they are written: group by group, A's before B's.
         turn = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
         signed = np.concatenate([3 * a + a_last, 3 * b + 2 * b_last])[np.argsort(turn, kind="stable")]
         texts = list(map(self.written.__getitem__, signed.tolist()))
         cuts = np.append(0, np.cumsum(n_a + n_b)).tolist()
-        return AlignedTexts(
-            [
-                np.fromiter(map(number.__getitem__, cut_text), np.int64, len(cut_text))
-                if not (odd and odd.intersection(cut_text)) else np.empty(0, np.int64)
-                for cut_text in group
-            ],
-            n_a, n_b, a[at[b_last]] << 32 | b[b_last], np.repeat(np.arange(len(pieces)), n_b)[b_last],
-            ["".join(texts[i:j]) for i, j in zip(cuts, cuts[1:])],
-        )
+        return AlignedTexts(numbers, n_a, n_b, links, owner, ["".join(texts[i:j]) for i, j in zip(cuts, cuts[1:])])
 
 
 @lru_cache(maxsize=1)
@@ -147,18 +143,20 @@ def cut(text: str) -> list[str]:
     return [p[1:] for p in CUT.split(whole)] if UNSURE.search(whole) else text.split(" ")
 
 
-def aligned(texts: Iterable[str | None], aligner: Aligner) -> Iterator[AlignedTexts]:
+def aligned(texts: Iterable[str | None], aligner: Aligner, write: bool = True) -> Iterator[AlignedTexts]:
     """Align texts, some at a time, in order."""
-    group: list[list[str]] = []
+    number: defaultdict[str, int] = defaultdict(count().__next__)
+    group: list[np.ndarray] = []
     size = 0
     for text in texts:
-        group.append(cut(text) if text else [])
+        cuts = cut(text) if text else []
+        group.append(np.fromiter(map(number.__getitem__, cuts), np.int64, len(cuts)))
         size += len(text or "")
         if size >= CHARACTERS_AT_ONCE:
-            yield aligner.align(group)
-            group, size = [], 0
+            yield aligner.align(list(number), group, write)
+            number, group, size = defaultdict(count().__next__), [], 0
     if group:
-        yield aligner.align(group)
+        yield aligner.align(list(number), group, write)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,11 +171,11 @@ def linked_pairs(documents: DataFrame, a_path: str, b_path: str, text: str = "te
     """Linked pairs (`pair`, as in `AlignedTexts.links`) and how often they occur (`n`);
     a pair has one row for each batch of texts."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_aligner(a_path, b_path)
         for batch in batches:
             pairs, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for part in aligned(batch.column(0).to_pylist(), aligner):
+            for part in aligned(batch.column(0).to_pylist(), aligner, write=False):
                 seen = np.bincount(np.concatenate(part.numbers), minlength=len(part.n_a))
                 found, n = _summed(part.links, seen[part.owner])
                 pairs.append(found[n > 0])
@@ -185,7 +183,7 @@ def linked_pairs(documents: DataFrame, a_path: str, b_path: str, text: str = "te
             found, n = _summed(np.concatenate(pairs), np.concatenate(counts))
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["pair", "n"])
 
-    return documents.select(text).mapInArrow(count, "pair long, n long")
+    return documents.select(text).mapInArrow(count_links, "pair long, n long")
 
 
 def count_vector(pairs: DataFrame, numbers: MinimalHash) -> np.ndarray:
@@ -234,11 +232,11 @@ def alignment(documents: DataFrame, a_path: str, b_path: str, text: str = "text"
         numbers, counts, best = sent.value
         sums, groups = [np.empty((0, 5), dtype=np.int64)], []
         for part in aligned(texts.to_pylist(), worker_aligner(a_path, b_path)):
-            count = counts[numbers.number(part.links)]
+            found = counts[numbers.number(part.links)]
             of_piece = np.stack([part.n_a, part.n_b, *np.zeros((3, len(part.n_a)), dtype=np.int64)], axis=1)
             np.add.at(of_piece[:, 2], part.owner, 1)
-            np.add.at(of_piece[:, 3], part.owner, count == best[part.links & 0xFFFFFFFF])
-            np.add.at(of_piece[:, 4], part.owner, count)
+            np.add.at(of_piece[:, 3], part.owner, found == best[part.links & 0xFFFFFFFF])
+            np.add.at(of_piece[:, 4], part.owner, found)
             sums.append(np.array([of_piece[n].sum(axis=0) for n in part.numbers]))
             groups += ["".join(map(part.groups.__getitem__, n.tolist()))[:-1] for n in part.numbers]
         total = np.concatenate(sums)
