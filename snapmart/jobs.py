@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.plans import (
-    audit, build, calendar, drift, incremental, listings, marts, occupancy, pricing, quality_suite, reviews,
+    audit, build, calendar, drift, guests, hosts, incremental, listings, marts, occupancy, pricing, quality_suite,
+    review_history, reviews, versions,
 )
 from snapmart.plans.models import SnapshotModels
 from snapmart.session import new_work_folder
@@ -471,3 +472,37 @@ def raw_column_drift(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     listing, days, review = (drift.column_profile(raw.table(t), t) for t in (LISTINGS, CALENDAR, REVIEWS))
     return listing.unionByName(days).unionByName(review)
+
+
+def unbookable_nights(spark: SparkSession, folder: str) -> DataFrame:
+    """Free nights that no guest can book, per listing and snapshot."""
+    return calendar.unbookable_nights(_models(spark, folder).calendar_days)
+
+
+def competing_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten listings that share most guests with each listing."""
+    return guests.competing_listings(_models(spark, folder).fct_reviews)
+
+
+def linked_host_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts grouped into operators by the licences they share."""
+    return hosts.linked_host_accounts(_raw(spark, folder).listings)
+
+
+def publish_anonymous_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """All reviews with pseudonyms for guests and masked names, stored and read back."""
+    raw = _raw(spark, folder)
+    return storage.replace_table(guests.anonymous_reviews(raw.reviews, raw.listings), new_work_folder(spark, "anonymous_reviews"))
+
+
+def compact_review_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review text once per run of snapshots that held it, stored and checked."""
+    return review_history.compact_review_history(_raw(spark, folder).reviews, new_work_folder(spark, "review_history"))
+
+
+NEWEST_LOADS_FROM = dt.datetime(2026, 3, 28)
+
+
+def compare_mart_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the newest loads changed in every mart, by key and column."""
+    return versions.compare_mart_versions(_models(spark, folder), NEWEST_LOADS_FROM, new_work_folder(spark, "mart_versions"))

@@ -174,3 +174,31 @@ def dim_date(raw_calendar: DataFrame) -> DataFrame:
     span = raw_calendar.select(parse_date("date").alias("day")).agg(F.min("day").alias("first"), F.max("day").alias("last"))
     spine = span.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("date_day"))
     return spine.select("date_day", *[v.alias(k) for k, v in date_attributes("date_day").items()])
+
+
+def unbookable_nights(calendar_days: DataFrame) -> DataFrame:
+    """Free nights per listing and snapshot that no stay can cover, because the gap
+    around them is shorter than the minimum stay.
+
+    A stay can last until its run of free nights ends. So a night can be booked
+    if it, or an earlier night of its run, allows a stay that ends with the run at
+    the latest. The run at the end of the calendar has no known end. A night
+    without a date is not counted.
+    """
+    group = ["listing_id", "snapshot_date"]
+    ends = calendar_days.select(
+        *group, "calendar_date", F.greatest(F.coalesce("minimum_nights", F.lit(1)), F.lit(1)).alias("minimum"),
+        (F.coalesce("is_available", F.lit(False)) & F.col("calendar_date").isNotNull()).alias("free"),
+        F.max("calendar_date").over(Window.partitionBy(*group)).alias("last_date"),
+    )
+    place = F.row_number().over(Window.partitionBy(*group, "free").orderBy("calendar_date"))
+    runs = ends.withColumn("run", F.when(F.col("free"), F.date_sub("calendar_date", place)))
+    run_end = F.max("calendar_date").over(Window.partitionBy(*group, "run"))
+    fits = (run_end == F.col("last_date")) | (F.datediff(run_end, "calendar_date") + 1 >= F.col("minimum"))
+    per_run = runs.withColumn("fits", fits).groupBy(*group, "run").agg(
+        F.count_if("free").alias("nights"), F.min("calendar_date").alias("start"),
+        F.min(F.when(F.col("fits"), F.col("calendar_date"))).alias("first_stay"),
+    ).withColumn("lost", F.when(F.col("run").isNull(), 0).otherwise(F.coalesce(F.datediff("first_stay", "start"), "nights")))
+    return per_run.groupBy(*group).agg(
+        F.sum("nights").alias("free_nights"), F.sum("lost").alias("unbookable_nights"), F.max("lost").cast("bigint").alias("longest_unbookable")
+    )

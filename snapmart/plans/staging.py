@@ -146,24 +146,28 @@ def stg_hosts(raw_listings: DataFrame) -> DataFrame:
     return hosts.select(*STG_HOSTS_COLUMNS)
 
 
-def reviews_with_lineage(raw_reviews: DataFrame) -> DataFrame:
-    """Typed review sightings plus lineage; names and comment text are dropped."""
+def reviews_with_lineage(raw_reviews: DataFrame, *texts: str) -> DataFrame:
+    """Typed review sightings plus lineage. Names and comment text are dropped, unless named in `texts`."""
     return raw_reviews.select(
         strict_integer("id").alias("review_id"),
         strict_integer("listing_id").alias("listing_id"),
         parse_date("date").alias("review_date"),
         lenient_integer("reviewer_id").alias("reviewer_id"),
         snapshot_of(raw_reviews).alias("snapshot_date"),
+        *texts,
         *LINEAGE,
     )
 
 
+def first_sightings(raw_reviews: DataFrame, *texts: str) -> DataFrame:
+    """The earliest sighting of each review, with the raw columns named in `texts`."""
+    order = (F.col("snapshot_date").asc_nulls_last(), *file_order())
+    return first_per_key(reviews_with_lineage(raw_reviews, *texts), ("review_id",), order)
+
+
 def stg_reviews(raw_reviews: DataFrame) -> DataFrame:
     """Each review once, from its earliest sighting; later edits are ignored."""
-    sightings = reviews_with_lineage(raw_reviews)
-    order = (F.col("snapshot_date").asc_nulls_last(), *file_order())
-    first = first_per_key(sightings, ("review_id",), order)
-    return first.select(
+    return first_sightings(raw_reviews).select(
         "review_id", "listing_id", "review_date", "reviewer_id",
         F.col("snapshot_date").alias("first_seen_snapshot"),
     )

@@ -4,7 +4,7 @@ import pytest
 
 from snapmart import jobs
 from snapmart.plans import analytics_sql as sql
-from snapmart.plans import models_sql, pricing_sql
+from snapmart.plans import guests_sql, models_sql, pricing_sql
 
 from oracle import assert_same_rows
 
@@ -56,6 +56,10 @@ CASES = [
     ("amenity_price_premium", jobs.amenity_price_premium, pricing_sql.AMENITY_PRICE_PREMIUM_SQL),
     ("occupancy_estimate_reconciliation", jobs.occupancy_estimate_reconciliation, pricing_sql.OCCUPANCY_ESTIMATE_RECONCILIATION_SQL),
     ("raw_column_drift", jobs.raw_column_drift, pricing_sql.RAW_COLUMN_DRIFT_SQL),
+    ("unbookable_nights", jobs.unbookable_nights, guests_sql.UNBOOKABLE_NIGHTS_SQL),
+    ("competing_listings", jobs.competing_listings, guests_sql.COMPETING_LISTINGS_SQL),
+    ("linked_host_accounts", jobs.linked_host_accounts, guests_sql.LINKED_HOST_ACCOUNTS_SQL),
+    ("compact_review_history", jobs.compact_review_history, guests_sql.COMPACT_REVIEW_HISTORY_SQL),
     ("calendar_price_coverage", jobs.calendar_price_coverage, sql.CALENDAR_PRICE_COVERAGE_SQL),
 ]
 
