@@ -46,6 +46,36 @@ def bloom_words(entries: DataFrame, key: str, words: int) -> DataFrame:
     return pairs.agg(F.transform(F.sort_array(F.collect_list("w")), lambda w: w["bits"]).alias("words"))
 
 
+def possible_hits(parsed: DataFrame, words: int) -> DataFrame:
+    """Pages (page, host, path) with the keys of entries that may fit them, by the
+    filter `bloom` and the entries' lengths in `shapes`; one row for a page without any."""
+    fits = F.filter(
+        "shapes",
+        lambda s: (s["p"] <= F.length("path")) & (
+            (s["h"] == F.length("host"))
+            | ((s["h"] < F.length("host")) & (F.substring("host", F.length("host") - s["h"], F.lit(1)) == "."))
+        ),
+    )
+    keys = F.transform(
+        fits,
+        lambda s: F.concat(
+            F.substring("host", F.length("host") - s["h"] + 1, s["h"]), F.lit("\n"), F.substring("path", F.lit(1), s["p"])
+        ),
+    )
+
+    def possible(key: Column) -> Column:
+        word, bits = _word_and_bits(key, words)
+        return F.get(F.col("bloom"), word).bitwiseAND(bits) == bits
+
+    return (
+        parsed.withColumn("hits", F.filter(keys, possible))
+        .select("page", "host", "path", F.posexplode_outer("hits").alias("nth", "rule_key"))
+        # Pages without a possible hit get a key of their own, so that they do not
+        # gather in one task. It has no line break, so it equals no rule's key.
+        .withColumn("rule_key", F.coalesce("rule_key", F.xxhash64("page", "host", "path").cast("string")))
+    )
+
+
 def judge_urls(pages: DataFrame, listing: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per page: id, host, path, the deciding rule and the verdict.
 
@@ -75,28 +105,7 @@ def judge_urls(pages: DataFrame, listing: DataFrame, id_col: str = "page_id", ur
     host, path = host_and_path(F.col(url_col))
     parsed = pages.select(F.col(id_col).alias("page"), host.alias("host"), path.alias("path"))
     parsed = parsed.withColumns({"bloom": bloom, "shapes": shapes})
-    fits = F.filter(
-        "shapes",
-        lambda s: (s["p"] <= F.length("path")) & (
-            (s["h"] == F.length("host"))
-            | ((s["h"] < F.length("host")) & (F.substring("host", F.length("host") - s["h"], F.lit(1)) == "."))
-        ),
-    )
-    keys = F.transform(
-        fits,
-        lambda s: F.concat(
-            F.substring("host", F.length("host") - s["h"] + 1, s["h"]), F.lit("\n"), F.substring("path", F.lit(1), s["p"])
-        ),
-    )
-
-    def possible(key: Column) -> Column:
-        word, bits = _word_and_bits(key, words)
-        return F.get(F.col("bloom"), word).bitwiseAND(bits) == bits
-
-    hits = (
-        parsed.withColumn("hits", F.filter(keys, possible))
-        .select("page", "host", "path", F.posexplode_outer("hits").alias("nth", "rule_key"))
-    )
+    hits = possible_hits(parsed, words)
     # Rows of one page meet again under its id and URL parts; `copies` counts
     # repeated pages so that they are all returned.
     best = (
