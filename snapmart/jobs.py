@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapmart.operators.snapshots import snapshot_dates
 from snapmart.plans import (
     audit, build, calendar, drift, guests, hosts, incremental, listings, marts, occupancy, pricing, quality_suite,
     review_history, reviews, versions,
@@ -155,7 +156,8 @@ def duplicate_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Listings added, removed, kept and changed per snapshot."""
-    return listings.listing_snapshot_diff(_models(spark, folder).listing_per_snapshot)
+    models = _models(spark, folder)
+    return listings.listing_snapshot_diff(models.listing_per_snapshot, snapshot_dates(models.stg_listings))
 
 
 def listing_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +187,8 @@ def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_implied_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Nights booked or freed between consecutive calendar snapshots."""
-    return calendar.calendar_implied_bookings(_models(spark, folder).calendar_days)
+    models = _models(spark, folder)
+    return calendar.calendar_implied_bookings(models.calendar_days, snapshot_dates(models.stg_calendar))
 
 
 def forward_availability_rate(spark: SparkSession, folder: str) -> DataFrame:

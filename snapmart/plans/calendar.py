@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions import date_attributes, parse_date, snapshot_date_from_path
 from snapmart.operators.history import UNKNOWN_KEY
-from snapmart.operators.snapshots import previous_of, snapshot_dates
+from snapmart.operators.snapshots import previous_of
 
 EMPTY_MARK = dt.date(1900, 1, 1)
 
@@ -72,9 +72,9 @@ def availability_reconciliation(listing_per_snapshot: DataFrame, calendar_days:
     )
 
 
-def calendar_implied_bookings(calendar_days: DataFrame) -> DataFrame:
+def calendar_implied_bookings(calendar_days: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Nights that turned from available to unavailable (booked) or back (freed)
-    between each snapshot and the one before it.
+    between each snapshot and the one before it. `dates` are the table's snapshots in order.
 
     Each (listing, day) holds at most one row per snapshot, so a `lag` over
     its rows ordered by snapshot finds the same day in the previous
@@ -84,7 +84,6 @@ def calendar_implied_bookings(calendar_days: DataFrame) -> DataFrame:
     rows = calendar_days.where(F.col("snapshot_date").isNotNull()).select(
         "listing_id", "calendar_date", "snapshot_date", "is_available"
     )
-    dates = snapshot_dates(rows)
     w = Window.partitionBy("listing_id", "calendar_date").orderBy("snapshot_date")
     marked = rows.select(
         "listing_id", "calendar_date", "snapshot_date", "is_available",

@@ -6,6 +6,8 @@ snapshot (a re-delivered file) uses its lowest record number, then file.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +37,9 @@ def peer_price_medians(stg_listings: DataFrame) -> DataFrame:
     return stats.select("neighbourhood", "room_type", median_from_doubled_cents().alias("peer_median_price"), "peer_count")
 
 
-def listing_snapshot_diff(listing_per_snapshot: DataFrame) -> DataFrame:
+def listing_snapshot_diff(listing_per_snapshot: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Per snapshot: listings added, removed, kept and changed since the previous one.
+    `dates` are the table's snapshots in order.
 
     Each row of snapshot P is moved forward to P's successor and full-outer
     joined on (listing, snapshot) with the rows actually seen there, so the
@@ -45,7 +48,6 @@ def listing_snapshot_diff(listing_per_snapshot: DataFrame) -> DataFrame:
     rows = listing_per_snapshot.where(F.col("snapshot_date").isNotNull()).select(
         "listing_id", "snapshot_date", "price", *LISTING_TRACKED, F.lit(True).alias("__seen")
     )
-    dates = snapshot_dates(rows)
     moved = rows.withColumn("snapshot_date", next_of(dates, "snapshot_date")).where(
         F.col("snapshot_date").isNotNull()
     )
