@@ -43,6 +43,8 @@ CUT = re.compile(rf"(?<=[^{WHITE}])(?= )")
 UNSURE = re.compile(rf"[{WHITE}] ")
 #: Texts are aligned together up to about this many characters; a longer text alone.
 CHARACTERS_AT_ONCE = 1 << 24
+#: Distinct pieces that are encoded at once: the tokenizers' results take far more room than the ids kept.
+PIECES_AT_ONCE = 1 << 13
 #: Count vectors that are summed at once.
 FAN_IN = 16
 
@@ -108,10 +110,18 @@ class Aligner:
 
     def align(self, pieces: list[str], numbers: list[np.ndarray], write: bool) -> AlignedTexts:
         """Align texts, given as numbers of their `pieces`. `groups` stays empty without `write`."""
-        of_a, of_b, spelled = self.encode(pieces) if pieces else ([], [], [])
-        if not all(spelled):
-            odd = ~np.array(spelled)
+        starts = range(0, max(1, len(pieces)), PIECES_AT_ONCE)
+        odd, n_a, n_b, links, owner, groups = zip(*(self.align_pieces(pieces[i:i + PIECES_AT_ONCE], write) for i in starts))
+        odd = np.concatenate(odd)
+        if odd.any():
             numbers = [n[:0] if odd[n].any() else n for n in numbers]
+        owner = [o + i for o, i in zip(owner, starts)]
+        return AlignedTexts(numbers, *map(np.concatenate, (n_a, n_b, links, owner)), list(chain.from_iterable(groups)))
+
+    def align_pieces(self, pieces: list[str], write: bool) -> tuple:
+        """Which pieces the tokens do not spell, and the fields of `AlignedTexts` from `n_a` on."""
+        of_a, of_b, spelled = self.encode(pieces) if pieces else ([], [], [])
+        odd = ~np.array(spelled, dtype=bool)
         (a, n_a), (b, n_b) = _flat(of_a), _flat(of_b)
         a_end, b_end = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         at = np.searchsorted(a_end, b_end)
@@ -120,13 +130,13 @@ class Aligner:
         a_last[at[b_last]] = True
         links, owner = a[at[b_last]] << 32 | b[b_last], np.repeat(np.arange(len(pieces)), n_b)[b_last]
         if not write:
-            return AlignedTexts(numbers, n_a, n_b, links, owner, [])
+            return odd, n_a, n_b, links, owner, []
         # Ids as they are written: group by group, A's before B's.
         turn = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
         signed = np.concatenate([3 * a + a_last, 3 * b + 2 * b_last])[np.argsort(turn, kind="stable")]
         texts = list(map(self.written.__getitem__, signed.tolist()))
         cuts = np.append(0, np.cumsum(n_a + n_b)).tolist()
-        return AlignedTexts(numbers, n_a, n_b, links, owner, ["".join(texts[i:j]) for i, j in zip(cuts, cuts[1:])])
+        return odd, n_a, n_b, links, owner, ["".join(texts[i:j]) for i, j in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
