@@ -31,6 +31,13 @@ def test_calendar_dedup_is_limited_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in text
 
 
+def test_rows_are_shuffled_before_they_are_sorted(spark, sf0001):
+    """A task may read very many rows of a compressed file, and should not have to sort them."""
+    text = plan_text(SnapshotModels.from_folder(spark, sf0001).calendar_days)
+    below_the_shuffle = text.split("Exchange", 1)[1]
+    assert "Sort" not in below_the_shuffle
+
+
 def test_scans_read_only_needed_columns(spark, sf0001):
     m = SnapshotModels.from_folder(spark, sf0001)
     text = plan_text(m.pricing_gap)
