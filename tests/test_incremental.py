@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart import jobs
@@ -41,6 +42,31 @@ def test_late_snapshot_is_missed_then_reprocessed(spark, odd, scratch):
     assert _rows(spark.read.parquet(path)) == _rows(models.fct_calendar_day)
 
 
+def test_replay_reads_only_snapshots_from_the_mark_on(spark, odd, scratch, monkeypatch):
+    models = SnapshotModels.from_folder(spark, odd)
+    files, build = [], incremental.build_fact
+
+    def watched(models, calendar_filter):
+        files.append({os.path.basename(os.path.dirname(f)) for f in models.calendar_lineage.inputFiles()})
+        return build(models, calendar_filter)
+
+    monkeypatch.setattr(incremental, "build_fact", watched)
+    incremental.replay_snapshots_in_load_order(models, os.path.join(scratch, "fact"))
+    assert files and all("snapshot_date=2025-06-15" in f for f in files)
+
+
+def test_fact_key_is_computed_after_the_shuffle(spark, odd, scratch, monkeypatch):
+    moved = []
+    shuffle = DataFrame.repartitionByRange
+    monkeypatch.setattr(DataFrame, "repartitionByRange", lambda df, *c: moved.append(df.columns) or shuffle(df, *c))
+    path = os.path.join(scratch, "fact")
+    models = SnapshotModels.from_folder(spark, odd)
+    incremental.fct_calendar_day_incremental(models, path)
+    incremental.fct_calendar_day_incremental(models, path)
+    assert len(moved) == 2 and not any("calendar_day_key" in columns for columns in moved)
+    assert _rows(spark.read.parquet(path)) == _rows(models.fct_calendar_day)
+
+
 def test_reprocess_removes_vanished_snapshot(spark, odd, scratch):
     models = SnapshotModels.from_folder(spark, odd)
     path = os.path.join(scratch, "fact")
