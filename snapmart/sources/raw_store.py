@@ -17,6 +17,8 @@ from snapmart.functions import snapshot_date_from_path
 from snapmart.sources import storage
 
 SNAPSHOT_PARTITION = "snapshot_date"
+#: Rows are dealt to the writing tasks by snapshot and record number, so that none has to sort all it has read.
+RECORD = ("_file_row",)
 
 
 def with_snapshot_date(raw: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def store_by_snapshot(raw: DataFrame, path: str) -> DataFrame:
     Each snapshot partition present in `raw` is replaced on its own (dynamic
     partition overwrite); snapshots not in `raw` keep their stored rows.
     """
-    storage.overwrite_partitions(with_snapshot_date(raw), path, [SNAPSHOT_PARTITION])
+    storage.overwrite_partitions(with_snapshot_date(raw), path, [SNAPSHOT_PARTITION], RECORD)
     return raw.sparkSession.read.parquet(path)
 
 
@@ -70,7 +72,7 @@ def delete_snapshot(
             for c in partition_cols:
                 same = same & F.col(c).eqNullSafe(F.lit(r[c]))
             touched = touched | same
-        storage.overwrite_partitions(table.where(touched & ~matches), path, list(partition_cols))
+        storage.overwrite_partitions(table.where(touched & ~matches), path, list(partition_cols), RECORD)
     storage.drop_partitions(spark, path, list(partition_cols), whole)
 
 
