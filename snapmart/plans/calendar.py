@@ -185,13 +185,16 @@ def unbookable_nights(calendar_days: DataFrame) -> DataFrame:
     without a date is not counted.
     """
     group = ["listing_id", "snapshot_date"]
-    ends = calendar_days.select(
+    days = calendar_days.select(
         *group, "calendar_date", F.greatest(F.coalesce("minimum_nights", F.lit(1)), F.lit(1)).alias("minimum"),
         (F.coalesce("is_available", F.lit(False)) & F.col("calendar_date").isNotNull()).alias("free"),
-        F.max("calendar_date").over(Window.partitionBy(*group)).alias("last_date"),
     )
-    place = F.row_number().over(Window.partitionBy(*group, "free").orderBy("calendar_date"))
-    runs = ends.withColumn("run", F.when(F.col("free"), F.date_sub("calendar_date", place)))
+    # Free nights up to each day; the same order serves for the last date, so rows are sorted once for both.
+    so_far = Window.partitionBy(*group).orderBy("calendar_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.sum(F.col("free").cast("int")).over(so_far).cast("int")
+    runs = days.withColumn("run", F.when(F.col("free"), F.date_sub("calendar_date", place))).withColumn(
+        "last_date", F.max("calendar_date").over(Window.partitionBy(*group))
+    )
     run_end = F.max("calendar_date").over(Window.partitionBy(*group, "run"))
     fits = (run_end == F.col("last_date")) | (F.datediff(run_end, "calendar_date") + 1 >= F.col("minimum"))
     per_run = runs.withColumn("fits", fits).groupBy(*group, "run").agg(

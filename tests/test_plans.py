@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from snapmart.plans.calendar import unbookable_nights
 from snapmart.plans.models import SnapshotModels
 from snapmart.sources import raw_store
 
@@ -38,6 +39,13 @@ def test_rows_are_shuffled_before_they_are_sorted(spark, sf0001):
     assert "Sort" not in below_the_shuffle
 
 
+def test_unbookable_nights_sorts_twice_after_the_dedup(spark, sf0001):
+    """Once for the places of free nights and the last date, once for the ends of runs."""
+    days = SnapshotModels.from_folder(spark, sf0001).calendar_days
+    windows = [plan_text(df).count("Sort [") for df in (unbookable_nights(days), days)]
+    assert windows[0] - windows[1] == 2
+
+
 def test_scans_read_only_needed_columns(spark, sf0001):
     m = SnapshotModels.from_folder(spark, sf0001)
     text = plan_text(m.pricing_gap)
