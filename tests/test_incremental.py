@@ -3,11 +3,11 @@
 import datetime as dt
 import os
 
-from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from snapmart import jobs
-from snapmart.plans import incremental, marts
+from snapmart.plans import incremental, marts, versions
 from snapmart.plans.models import SnapshotModels
 from snapmart.sources import raw_store, storage
 
@@ -117,3 +117,26 @@ def test_build_all_models_counts_are_stable(spark, odd):
     models = SnapshotModels.from_folder(spark, odd)
     assert first["dim_listing"][1] == models.dim_listing.count()
     assert first["pricing_gap"][1] == models.pricing_gap.count()
+
+
+def test_raw_rows_are_dealt_by_record_before_they_are_written(spark, scratch, monkeypatch):
+    dealt = []
+    shuffle = DataFrame.repartitionByRange
+    monkeypatch.setattr(DataFrame, "repartitionByRange", lambda df, *c: dealt.append(c) or shuffle(df, *c))
+    raw = spark.range(9).selectExpr("id AS _file_row", "concat('calendar/dt=2025-01-0', 1 + id % 3, '/a.csv.gz') AS _source_file")
+    stored = raw_store.store_by_snapshot(raw, os.path.join(scratch, "raw"))
+    assert dealt == [("snapshot_date", "_file_row")] and stored.count() == 9
+
+
+def test_only_rows_of_changed_keys_are_compared_whole(spark, monkeypatch):
+    compared = []
+    whole = versions._compare_rows
+    monkeypatch.setattr(versions, "_compare_rows", lambda a, b, key: compared.append((a.count(), b.count())) or whole(a, b, key))
+    old = spark.createDataFrame([(1, None, 2), (2, 5, None), (3, 1, 1)], "id int, a int, b int")
+    new = spark.createDataFrame([(1, 2, None), (2, 5, None), (4, 1, 1)], "id int, a int, b int")
+    row = versions.compare_versions(old, new, ["id"]).first().asDict()
+    assert compared == [(1, 1)]
+    assert row == {
+        "rows_before": 3, "rows_after": 3, "keys_added": 1, "keys_removed": 1, "keys_changed": 1, "keys_same": 1,
+        "changed_columns": ["a", "b"],
+    }
