@@ -65,3 +65,8 @@ def test_first_per_key_keeps_the_first_row(spark, rows):
     got = sorted((r["k"], r["o"], r["tag"]) for r in first_per_key(df, ["k"], ["o", "tag", "i"]).collect())
     want = sorted(min((o, tag, i, k) for k2, o, tag, i in data if k2 == k)[:3] + (k,) for k in {d[0] for d in data})
     assert got == sorted((k, o, tag) for o, tag, i, k in want)
+
+
+def test_rows_to_sort_stay_in_all_shuffle_partitions(spark):
+    few = first_per_key(spark.range(100).selectExpr("id % 50 AS k", "id"), ["k"], ["id"])
+    assert few.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
