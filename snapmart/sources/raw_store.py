@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions import snapshot_date_from_path
+from snapmart.session import shuffle_tasks
 from snapmart.sources import storage
 
 SNAPSHOT_PARTITION = "snapshot_date"
@@ -32,7 +33,8 @@ def store_by_snapshot(raw: DataFrame, path: str) -> DataFrame:
     Each snapshot partition present in `raw` is replaced on its own (dynamic
     partition overwrite); snapshots not in `raw` keep their stored rows.
     """
-    storage.overwrite_partitions(with_snapshot_date(raw), path, [SNAPSHOT_PARTITION], RECORD)
+    tasks = shuffle_tasks(raw.sparkSession)
+    storage.overwrite_partitions(with_snapshot_date(raw), path, [SNAPSHOT_PARTITION], RECORD, tasks=tasks)
     return raw.sparkSession.read.parquet(path)
 
 
@@ -72,7 +74,7 @@ def delete_snapshot(
             for c in partition_cols:
                 same = same & F.col(c).eqNullSafe(F.lit(r[c]))
             touched = touched | same
-        storage.overwrite_partitions(table.where(touched & ~matches), path, list(partition_cols), RECORD)
+        storage.overwrite_partitions(table.where(touched & ~matches), path, list(partition_cols), RECORD, tasks=shuffle_tasks(spark))
     storage.drop_partitions(spark, path, list(partition_cols), whole)
 
 

@@ -125,7 +125,7 @@ def test_raw_rows_are_dealt_by_record_before_they_are_written(spark, scratch, mo
     monkeypatch.setattr(DataFrame, "repartitionByRange", lambda df, *c: dealt.append(c) or shuffle(df, *c))
     raw = spark.range(9).selectExpr("id AS _file_row", "concat('calendar/dt=2025-01-0', 1 + id % 3, '/a.csv.gz') AS _source_file")
     stored = raw_store.store_by_snapshot(raw, os.path.join(scratch, "raw"))
-    assert dealt == [("snapshot_date", "_file_row")] and stored.count() == 9
+    assert dealt == [(8, "snapshot_date", "_file_row")] and stored.count() == 9
 
 
 def test_only_rows_of_changed_keys_are_compared_whole(spark, monkeypatch):
