@@ -128,6 +128,20 @@ def test_raw_rows_are_dealt_by_record_before_they_are_written(spark, scratch, mo
     assert dealt == [(8, "snapshot_date", "_file_row")] and stored.count() == 9
 
 
+def test_calendar_rows_are_typed_once_to_be_stored_by_snapshot(spark):
+    typed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            typed.add(batch.num_rows)
+            yield batch
+
+    days = spark.range(1000).selectExpr("id AS _file_row", "date_add(date'2025-01-01', CAST(id % 3 AS int)) AS snapshot_date")
+    stored = incremental._by_snapshot(days.mapInArrow(count, days.schema))
+    assert typed.value == 1000
+    assert normalized(stored.collect()) == normalized(days.collect())
+
+
 def test_only_rows_of_changed_keys_are_compared_whole(spark, monkeypatch):
     compared = []
     whole = versions._compare_rows
